@@ -422,3 +422,241 @@ def pending_paths(lines: DataFrame, ledger: DataFrame) -> DataFrame:
 def pending_table_paths(spark: SparkSession, root: str) -> DataFrame:
     """Telemetry table paths a resumable load still has to do, given the ledger."""
     return pending_paths(_lines(spark, root), read_table(spark, root, "load_ledger"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+#: Typed telemetry lines (header lines dropped), as a CTE named ``typed``.
+BUS_TYPED_CTE = r"""
+split_lines AS (
+  SELECT file_path, line_no, line, string_split(regexp_replace(line, '^\x{FEFF}', ''), ',') AS p
+  FROM bus_csv
+  WHERE coalesce(regexp_replace(split_part(line, ',', 1), '^[\s\x{FEFF}]+|\s+$', '', 'g'), '') <> 'tracking_id'),
+raw AS (
+  SELECT file_path, line_no, line, len(p) AS n,
+         nullif(trim(p[1]), '') AS r1, nullif(trim(p[2]), '') AS r2, nullif(trim(p[3]), '') AS r3,
+         nullif(trim(p[4]), '') AS r4, nullif(trim(p[5]), '') AS r5, nullif(trim(p[6]), '') AS r6,
+         nullif(trim(p[7]), '') AS r7, nullif(trim(p[8]), '') AS r8
+  FROM split_lines),
+vals AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(r1, '[+-]?[0-9]+') THEN TRY_CAST(r1 AS BIGINT) END AS v1,
+    CASE WHEN regexp_full_match(r2, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              AND TRY_CAST(substr(r2, 18, 2) AS INT) < 60
+         THEN try_strptime(r2, '%Y-%m-%d %H:%M:%S') END AS v2,
+    CASE WHEN regexp_full_match(r3, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?')
+              AND TRY_CAST(substr(r3, 18, 2) AS INT) < 60
+         THEN try_strptime(substr(r3, 1, 19), '%Y-%m-%d %H:%M:%S')
+              + to_milliseconds(CAST(rpad(substr(regexp_extract(r3, '[.]([0-9]+)$', 1), 1, 3), 3, '0') AS INT)) END AS v3,
+    CASE WHEN regexp_full_match(r4, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?')
+              AND TRY_CAST(substr(r4, 18, 2) AS INT) < 60
+         THEN try_strptime(substr(r4, 1, 19), '%Y-%m-%d %H:%M:%S')
+              + to_milliseconds(CAST(rpad(substr(regexp_extract(r4, '[.]([0-9]+)$', 1), 1, 3), 3, '0') AS INT)) END AS v4,
+    CASE WHEN regexp_full_match(r5, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(r5 AS FLOAT) END AS v5,
+    CASE WHEN regexp_full_match(r6, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(r6 AS FLOAT) END AS v6,
+    CASE WHEN regexp_full_match(r7, '[+-]?[0-9]+') THEN TRY_CAST(r7 AS SMALLINT) END AS v7,
+    CASE WHEN lower(r8) IN ('1', 'true') THEN true WHEN lower(r8) IN ('0', 'false') THEN false END AS v8
+  FROM raw),
+reasoned AS (
+  SELECT *, CASE WHEN n <> 8 THEN 'field_count'
+      WHEN r1 IS NOT NULL AND v1 IS NULL THEN 'tracking_id'
+      WHEN r2 IS NOT NULL AND v2 IS NULL THEN 'gps_update'
+      WHEN r3 IS NOT NULL AND v3 IS NULL THEN 'created_utc'
+      WHEN r4 IS NOT NULL AND v4 IS NULL THEN 'modified_utc'
+      WHEN r5 IS NOT NULL AND v5 IS NULL THEN 'traction_battery'
+      WHEN r6 IS NOT NULL AND v6 IS NULL THEN 'battery_health'
+      WHEN r7 IS NOT NULL AND v7 IS NULL THEN 'range'
+      WHEN r8 IS NOT NULL AND v8 IS NULL THEN 'battery_charging_ind' END AS reject_reason
+  FROM vals),
+typed AS (
+  SELECT file_path, line_no,
+    CASE WHEN reject_reason IS NULL THEN v1 END AS tracking_id,
+    CASE WHEN reject_reason IS NULL THEN v2 END AS gps_update,
+    CASE WHEN reject_reason IS NULL THEN v3 END AS created_utc,
+    CASE WHEN reject_reason IS NULL THEN v4 END AS modified_utc,
+    CASE WHEN reject_reason IS NULL THEN v5 END AS traction_battery,
+    CASE WHEN reject_reason IS NULL THEN v6 END AS battery_health,
+    CASE WHEN reject_reason IS NULL THEN v7 END AS range,
+    CASE WHEN reject_reason IS NULL THEN v8 END AS battery_charging_ind,
+    reject_reason
+  FROM reasoned),
+valid AS (SELECT * EXCLUDE (reject_reason) FROM typed WHERE reject_reason IS NULL),
+keyed AS (SELECT * FROM valid WHERE tracking_id IS NOT NULL AND gps_update IS NOT NULL),
+merged AS (
+  SELECT tracking_id, gps_update,
+    (list(created_utc ORDER BY coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS created_utc,
+    (list(modified_utc ORDER BY coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS modified_utc,
+    (list(traction_battery ORDER BY coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS traction_battery,
+    (list(battery_health ORDER BY coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS battery_health,
+    (list(range ORDER BY coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS range,
+    (list(battery_charging_ind ORDER BY coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS battery_charging_ind,
+    (list(file_path ORDER BY coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS file_path,
+    (list(line_no ORDER BY coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS line_no
+  FROM keyed GROUP BY tracking_id, gps_update)
+"""
+
+RAW_CSV_SCAN_SQL = """
+SELECT file_path, line_no,
+  nullif(p[1], '') AS c0, nullif(p[2], '') AS c1, nullif(p[3], '') AS c2, nullif(p[4], '') AS c3,
+  nullif(p[5], '') AS c4, nullif(p[6], '') AS c5, nullif(p[7], '') AS c6, nullif(p[8], '') AS c7
+FROM (SELECT file_path, line_no, string_split(line, ',') AS p FROM bus_csv)
+"""
+
+BUS_TYPED_READ_SQL = "WITH" + BUS_TYPED_CTE + "SELECT * FROM typed"
+
+BUS_DATETIME_PARSE_SQL = "WITH" + BUS_TYPED_CTE + """
+SELECT file_path, line_no, v2 AS gps_update, v3 AS created_utc, v4 AS modified_utc,
+       NOT ((r2 IS NOT NULL AND v2 IS NULL) OR (r3 IS NOT NULL AND v3 IS NULL) OR (r4 IS NOT NULL AND v4 IS NULL)) AS parse_ok
+FROM vals WHERE n = 8
+"""
+
+_VIOLATIONS_CTE = """,
+violations AS (
+  SELECT file_path, line_no, tracking_id, gps_update, 'null_key' AS violation, NULL::BIGINT AS key_rows
+  FROM valid WHERE tracking_id IS NULL OR gps_update IS NULL
+  UNION ALL
+  SELECT file_path, line_no, tracking_id, gps_update, 'duplicate_key',
+         count(*) OVER (PARTITION BY tracking_id, gps_update) AS key_rows
+  FROM valid WHERE tracking_id IS NOT NULL AND gps_update IS NOT NULL
+  QUALIFY count(*) OVER (PARTITION BY tracking_id, gps_update) > 1)
+"""
+
+BUS_CONSTRAINT_VIOLATIONS_SQL = "WITH" + BUS_TYPED_CTE + _VIOLATIONS_CTE + "SELECT * FROM violations"
+
+REDELIVERED_LINES_SQL = r"""
+SELECT regexp_replace(file_path, '/[^/]*$', '') AS table_path, line, count(*)::BIGINT AS copies,
+       count(DISTINCT file_path)::BIGINT AS files, min(file_path) AS first_file, max(file_path) AS last_file
+FROM bus_csv
+WHERE coalesce(regexp_replace(split_part(line, ',', 1), '^[\s\x{FEFF}]+|\s+$', '', 'g'), '') <> 'tracking_id'
+GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+BUS_LOAD_QUALITY_REPORT_SQL = "WITH" + BUS_TYPED_CTE + _VIOLATIONS_CTE + r""",
+base AS (
+  SELECT regexp_replace(file_path, '/[^/]*$', '') AS table_path, count(DISTINCT file_path)::BIGINT AS files,
+         count(*)::BIGINT AS lines,
+         count(*) FILTER (WHERE coalesce(regexp_replace(split_part(line, ',', 1), '^[\s\x{FEFF}]+|\s+$', '', 'g'), '') = 'tracking_id')::BIGINT AS header_lines
+  FROM bus_csv GROUP BY 1),
+q AS (
+  SELECT regexp_replace(file_path, '/[^/]*$', '') AS table_path,
+         count(*) FILTER (WHERE reject_reason IS NOT NULL)::BIGINT AS rejected,
+         min(gps_update) FILTER (WHERE reject_reason IS NULL) AS min_gps_update,
+         max(gps_update) FILTER (WHERE reject_reason IS NULL) AS max_gps_update
+  FROM typed GROUP BY 1),
+v AS (
+  SELECT regexp_replace(file_path, '/[^/]*$', '') AS table_path,
+         count(*) FILTER (WHERE violation = 'null_key')::BIGINT AS null_key_rows,
+         count(*) FILTER (WHERE violation = 'duplicate_key')::BIGINT AS duplicate_key_rows
+  FROM violations GROUP BY 1)
+SELECT base.table_path, files, lines, header_lines, coalesce(rejected, 0)::BIGINT AS rejected,
+       coalesce(null_key_rows, 0)::BIGINT AS null_key_rows, coalesce(duplicate_key_rows, 0)::BIGINT AS duplicate_key_rows,
+       min_gps_update, max_gps_update
+FROM base LEFT JOIN q USING (table_path) LEFT JOIN v USING (table_path)
+"""
+
+BUS_INCREMENTAL_MERGE_SQL = "WITH" + BUS_TYPED_CTE + """
+SELECT tracking_id, gps_update, created_utc, modified_utc, traction_battery, battery_health, range,
+       battery_charging_ind, file_path, line_no FROM merged
+"""
+
+HOT_VEHICLE_SHARE_SQL = "WITH" + BUS_TYPED_CTE + """
+SELECT tracking_id, count(*)::BIGINT AS readings,
+       count(*)::DOUBLE / (SELECT count(*) FROM valid WHERE tracking_id IS NOT NULL) AS share
+FROM valid WHERE tracking_id IS NOT NULL GROUP BY tracking_id
+HAVING count(*)::DOUBLE / (SELECT count(*) FROM valid WHERE tracking_id IS NOT NULL) > 0.01
+"""
+
+LATEST_VEHICLE_READING_SQL = "WITH" + BUS_TYPED_CTE + """
+SELECT tracking_id, max(gps_update) AS gps_update,
+  (list(traction_battery ORDER BY gps_update, coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS traction_battery,
+  (list(battery_health ORDER BY gps_update, coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS battery_health,
+  (list(range ORDER BY gps_update, coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS range,
+  (list(battery_charging_ind ORDER BY gps_update, coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS battery_charging_ind,
+  (list(file_path ORDER BY gps_update, coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS file_path,
+  (list(line_no ORDER BY gps_update, coalesce(modified_utc, TIMESTAMP '0001-01-01'), file_path, line_no))[-1] AS line_no
+FROM keyed GROUP BY tracking_id
+"""
+
+DAILY_BATTERY_SUMMARY_SQL = "WITH" + BUS_TYPED_CTE + """
+SELECT tracking_id, CAST(gps_update AS DATE) AS day, count(*)::BIGINT AS readings,
+       min(traction_battery) AS min_battery, avg(traction_battery::DOUBLE) AS avg_battery,
+       max(traction_battery) AS max_battery,
+       CASE WHEN count(battery_charging_ind) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE battery_charging_ind)::DOUBLE / count(battery_charging_ind) END AS charging_share
+FROM merged GROUP BY ALL
+"""
+
+CHARGING_SESSIONS_SQL = "WITH" + BUS_TYPED_CTE + """,
+r AS (SELECT tracking_id, gps_update, traction_battery, battery_charging_ind AS on_,
+             lag(battery_charging_ind) OVER (PARTITION BY tracking_id ORDER BY gps_update) AS prev
+      FROM merged WHERE battery_charging_ind IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN on_ AND NOT coalesce(prev, false) THEN 1 ELSE 0 END)
+                OVER (PARTITION BY tracking_id ORDER BY gps_update) AS sid FROM r)
+SELECT tracking_id, min(gps_update) AS session_start, max(gps_update) AS session_end, count(*)::BIGINT AS readings,
+       (list(traction_battery ORDER BY gps_update))[1] AS battery_start, (list(traction_battery ORDER BY gps_update))[-1] AS battery_end
+FROM s WHERE on_ GROUP BY tracking_id, sid
+"""
+
+BATTERY_HEALTH_SLOPE_SQL = "WITH" + BUS_TYPED_CTE + """
+SELECT tracking_id, count(*)::BIGINT AS readings,
+       regr_slope(battery_health::DOUBLE, epoch_us(gps_update) / 86400000000.0) AS slope_per_day,
+       avg(battery_health::DOUBLE) AS mean_health
+FROM merged WHERE battery_health IS NOT NULL GROUP BY tracking_id
+"""
+
+PENDING_TABLE_PATHS_SQL = """
+SELECT regexp_replace(file_path, '/[^/]*$', '') AS table_path, count(DISTINCT file_path)::BIGINT AS files,
+       count(*)::BIGINT AS lines
+FROM bus_csv GROUP BY 1
+HAVING regexp_replace(file_path, '/[^/]*$', '') NOT IN (SELECT file_path FROM load_ledger)
+"""
+
+APPEND_MANUAL_READINGS_SQL = "WITH" + BUS_TYPED_CTE + """
+SELECT tracking_id, gps_update, created_utc, modified_utc, traction_battery, battery_health, range, battery_charging_ind
+FROM valid
+UNION ALL
+SELECT * FROM (VALUES
+  (7000000001::BIGINT, TIMESTAMP '2024-03-15 12:00:00', TIMESTAMP '2024-03-15 12:00:00.000', NULL::TIMESTAMP,
+   50.0::FLOAT, 90.0::FLOAT, 120::SMALLINT, true),
+  (7000000002::BIGINT, TIMESTAMP '2024-03-15 12:05:00', TIMESTAMP '2024-03-15 12:05:00.000', NULL::TIMESTAMP,
+   60.5::FLOAT, 88.5::FLOAT, 200::SMALLINT, false))
+"""
+
+RESUMABLE_TABLE_LOAD_SQL = "WITH" + BUS_TYPED_CTE + """
+SELECT regexp_replace(file_path, '/[^/]*$', '') AS table_path, file_path, line_no, tracking_id, gps_update,
+       created_utc, modified_utc, traction_battery, battery_health, range, battery_charging_ind
+FROM valid WHERE regexp_replace(file_path, '/[^/]*$', '') NOT IN (SELECT file_path FROM load_ledger)
+"""
+
+TYPED_CSV_DATABASE_EXPORT_SQL = "WITH" + BUS_TYPED_CTE + """
+SELECT tracking_id, gps_update,
+  (list(created_utc ORDER BY file_path, line_no))[-1] AS created_utc, (list(modified_utc ORDER BY file_path, line_no))[-1] AS modified_utc,
+  (list(traction_battery ORDER BY file_path, line_no))[-1] AS traction_battery,
+  (list(battery_health ORDER BY file_path, line_no))[-1] AS battery_health,
+  (list(range ORDER BY file_path, line_no))[-1] AS range,
+  (list(battery_charging_ind ORDER BY file_path, line_no))[-1] AS battery_charging_ind
+FROM keyed GROUP BY tracking_id, gps_update
+"""
+
+CROSS_SOURCE_VEHICLE_ACTIVITY_SQL = "WITH" + BUS_TYPED_CTE + """,
+rd AS (SELECT tracking_id, CAST(gps_update AS DATE) AS day, count(*) AS n FROM merged GROUP BY ALL),
+fr AS (SELECT tracking_id, CAST(recorded_at AS DATE) AS day, count(*) AS n FROM can_frames
+       WHERE tracking_id IS NOT NULL AND recorded_at IS NOT NULL GROUP BY ALL)
+SELECT coalesce(rd.tracking_id, fr.tracking_id) AS tracking_id, coalesce(rd.day, fr.day) AS day,
+       coalesce(rd.n, 0)::BIGINT AS readings, coalesce(fr.n, 0)::BIGINT AS frames,
+       CASE WHEN rd.n > 0 AND fr.n > 0 THEN 'both' WHEN rd.n > 0 THEN 'csv_only' ELSE 'frames_only' END AS source
+FROM rd FULL OUTER JOIN fr ON rd.tracking_id = fr.tracking_id AND rd.day = fr.day
+"""
+
+IDLE_VEHICLES_SQL = "WITH" + BUS_TYPED_CTE + """
+SELECT tracking_id, vin, fleet_code, model FROM vehicles
+WHERE lower(trim(status)) = 'active'
+  AND tracking_id NOT IN (SELECT tracking_id FROM can_frames WHERE tracking_id IS NOT NULL)
+  AND tracking_id NOT IN (SELECT tracking_id FROM valid WHERE tracking_id IS NOT NULL)
+"""
+
+BOOKMARKED_CSV_INGEST_SQL = "WITH" + BUS_TYPED_CTE + """
+SELECT file_path, line_no, tracking_id, gps_update, created_utc, modified_utc, traction_battery, battery_health,
+       range, battery_charging_ind
+FROM valid
+"""

@@ -220,3 +220,85 @@ def latest_task_outcome(spark: SparkSession, root: str) -> DataFrame:
         F.col("t.succeeded").alias("succeeded"),
         F.col("t.last_state").alias("last_state"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TASKS_SQL = """
+tasks AS (
+  SELECT batch_id, server, database_name, table_name,
+         count(*) FILTER (WHERE attempt BETWEEN 1 AND 3) AS attempts,
+         coalesce(bool_or(attempt BETWEEN 1 AND 3 AND state = 'SUCCEEDED'), false) AS succeeded,
+         min(attempt) FILTER (WHERE attempt BETWEEN 1 AND 3 AND state = 'SUCCEEDED') AS first_success,
+         max(started_on) AS last_started,
+         arg_max(state, (attempt, started_on, run_id)) AS last_state
+  FROM job_runs GROUP BY ALL)
+"""
+
+EXPORT_BATCH_OUTCOME_SQL = "WITH" + _TASKS_SQL + """
+SELECT batch_id, count(*)::BIGINT AS tasks, count(*) FILTER (WHERE succeeded)::BIGINT AS tasks_succeeded,
+       bool_and(succeeded) AS succeeded
+FROM tasks GROUP BY batch_id
+"""
+
+LATEST_JOB_STATUS_SQL = """
+SELECT job_name, arg_max(run_id, (started_on, run_id)) AS run_id, max(started_on) AS started_on,
+       arg_max(state, (started_on, run_id)) AS state,
+       CASE WHEN arg_max(state, (started_on, run_id)) = 'SUCCEEDED' THEN 'success'
+            WHEN arg_max(state, (started_on, run_id)) IN ('FAILED', 'STOPPED') THEN 'failure'
+            ELSE 'in_progress' END AS outcome
+FROM job_runs GROUP BY job_name
+"""
+
+JOB_DAILY_FAILURE_RATE_SQL = """
+SELECT job_name, CAST(started_on AS DATE) AS day, count(*)::BIGINT AS runs,
+       count(*) FILTER (WHERE state = 'SUCCEEDED')::BIGINT AS succeeded,
+       count(*) FILTER (WHERE state IN ('FAILED','STOPPED','TIMEOUT','ERROR'))::BIGINT AS failed,
+       count(*) FILTER (WHERE state NOT IN ('SUCCEEDED','FAILED','STOPPED','TIMEOUT','ERROR'))::BIGINT AS unfinished,
+       CASE WHEN count(*) FILTER (WHERE state IN ('SUCCEEDED','FAILED','STOPPED','TIMEOUT','ERROR')) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE state IN ('FAILED','STOPPED','TIMEOUT','ERROR'))::DOUBLE
+                 / count(*) FILTER (WHERE state IN ('SUCCEEDED','FAILED','STOPPED','TIMEOUT','ERROR')) END AS failure_rate
+FROM job_runs GROUP BY ALL
+"""
+
+RETRY_EFFECTIVENESS_SQL = "WITH" + _TASKS_SQL + """,
+per AS (SELECT attempt, count(*)::BIGINT AS runs, count(*) FILTER (WHERE state = 'SUCCEEDED')::BIGINT AS succeeded
+        FROM job_runs GROUP BY attempt),
+fin AS (SELECT first_success AS attempt, count(*)::BIGINT AS n FROM tasks WHERE first_success IS NOT NULL GROUP BY 1)
+SELECT per.attempt, runs, succeeded, succeeded::DOUBLE / runs AS success_rate,
+       coalesce(fin.n, 0)::BIGINT AS tasks_finished_here
+FROM per LEFT JOIN fin USING (attempt)
+"""
+
+ERROR_SIGNATURES_SQL = """
+SELECT trim(regexp_replace(error_message, '[0-9]+', '#', 'g')) AS signature, count(*)::BIGINT AS runs,
+       count(DISTINCT job_name)::BIGINT AS jobs, min(started_on) AS first_seen, max(started_on) AS last_seen
+FROM job_runs WHERE error_message IS NOT NULL GROUP BY 1
+"""
+
+STUCK_RUNS_SQL = """
+WITH now AS (SELECT max(started_on) AS t FROM job_runs)
+SELECT run_id, job_name, state, started_on,
+       floor(epoch_us(now.t - started_on) / 60000000)::BIGINT AS minutes_running
+FROM job_runs, now
+WHERE state IN ('RUNNING', 'STARTING') AND started_on <= now.t
+  AND epoch_us(now.t - started_on) > 600000000
+"""
+
+SERVER_EXPORT_HEALTH_SQL = "WITH" + _TASKS_SQL + """
+SELECT server, count(*)::BIGINT AS tasks, count(*) FILTER (WHERE succeeded)::BIGINT AS tasks_succeeded,
+       count(*) FILTER (WHERE succeeded)::DOUBLE / count(*) AS success_rate,
+       sum(attempts)::BIGINT AS attempts,
+       count(DISTINCT batch_id) FILTER (WHERE NOT succeeded)::BIGINT AS failed_batches
+FROM tasks GROUP BY server
+"""
+
+LATEST_TASK_OUTCOME_SQL = "WITH" + _TASKS_SQL + """
+SELECT server, database_name, table_name,
+       arg_max(batch_id, (last_started, batch_id)) AS batch_id,
+       max(last_started) AS last_started,
+       arg_max(attempts, (last_started, batch_id))::BIGINT AS attempts,
+       arg_max(succeeded, (last_started, batch_id)) AS succeeded,
+       arg_max(last_state, (last_started, batch_id)) AS last_state
+FROM tasks GROUP BY ALL
+"""
