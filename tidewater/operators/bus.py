@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import text
 from tidewater.operators import sequence
-from tidewater.session import read_table
+from tidewater.session import read_table, spread
 
 #: Declared columns of tbl_Bus, in file order, with their Spark types.
 BUS_COLUMNS = [
@@ -73,7 +73,7 @@ def _typed_projection(lines: DataFrame) -> DataFrame:
         n: text.blank_to_null(F.try_element_at(F.col("_parts"), F.lit(i + 1)))
         for i, n in enumerate(BUS_NAMES)
     }
-    df = lines.where(~is_header(F.col("line"))).select(
+    df = spread(lines.where(~is_header(F.col("line")))).select(
         "file_path", "line_no", "line", parts.alias("_parts")
     )
     df = df.select(

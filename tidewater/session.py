@@ -50,3 +50,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy parsing, when the scan is too narrow.
+
+    A scan of a few large row groups gives fewer tasks than the cluster has
+    cores, and text parsing then runs on a handful of them.  Only then are rows
+    dealt round-robin; a large input already has enough splits and no shuffle is
+    added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
