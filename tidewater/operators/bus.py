@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import text
 from tidewater.operators import sequence
-from tidewater.session import read_table, spread
+from tidewater.session import cut_lineage, read_table, spread
 
 #: Declared columns of tbl_Bus, in file order, with their Spark types.
 BUS_COLUMNS = [
@@ -340,6 +340,8 @@ def charging_sessions(
     vehicle is ever sorted whole in one task.
     """
     rows = bus_latest_versions(spark, root).where(F.col("battery_charging_ind").isNotNull())
+    # the scans below read their input several times; parse it once
+    rows = cut_lineage(rows.select("tracking_id", "gps_update", "traction_battery", "battery_charging_ind"))
     rows = rows.withColumn("_bucket", sequence.time_bucket(F.col("gps_update"), bucket_seconds))
     order = ["gps_update"]
     with_prev = sequence.keyed_lag(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import text
 from tidewater.operators import sequence
-from tidewater.session import read_table, spread
+from tidewater.session import cut_lineage, read_table, spread
 
 #: Constant fields of every emitted metric point.
 NAMESPACE = "MyCustomNamespace"
@@ -176,7 +176,9 @@ def sustained_memory_pressure(
     bucket_seconds: int = 86400,
 ) -> DataFrame:
     """Episodes of at least ``min_points`` consecutive points above ``threshold``."""
-    pts = _with_container(spark, root).withColumn(
+    # the scans below read their input several times; decode it once
+    pts = cut_lineage(_with_container(spark, root).select("container_id", "event_time", "event_id", "value"))
+    pts = pts.withColumn(
         "_b", sequence.time_bucket(F.col("event_time"), bucket_seconds)
     )
     pts = pts.withColumn("_hot", F.col("value") > F.lit(threshold))
