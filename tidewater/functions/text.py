@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WALLCLOCK = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})"
 _ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:?\d{2})$"
 
 
@@ -25,27 +24,6 @@ def blank_to_null(c: Column) -> Column:
     return F.nullif(F.trim(c), F.lit(""))
 
 
-def strict_long(name: str) -> Column:
-    """A 64-bit integer written as optional sign and digits, else null."""
-    c = _q(name)
-    return F.expr(rf"CASE WHEN {c} RLIKE '^[+-]?[0-9]+$' THEN try_cast({c} AS BIGINT) END")
-
-
-def strict_short(name: str) -> Column:
-    """A 16-bit integer (-32768..32767) written as optional sign and digits, else null."""
-    c = _q(name)
-    return F.expr(rf"CASE WHEN {c} RLIKE '^[+-]?[0-9]+$' THEN try_cast({c} AS SMALLINT) END")
-
-
-def strict_float(name: str) -> Column:
-    """A 32-bit float written as a plain decimal number, else null."""
-    c = _q(name)
-    return F.expr(
-        rf"CASE WHEN {c} RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$' "
-        rf"THEN try_cast({c} AS FLOAT) END"
-    )
-
-
 def flag(name: str) -> Column:
     """'1'/'true' is true and '0'/'false' is false, case ignored; else null."""
     c = _q(name)
@@ -70,34 +48,6 @@ def _from_parts_sql(parts: str, fraction_digits: int) -> str:
     return f"CASE WHEN {item(5)} < 60 THEN {ts} END"
 
 
-def wallclock_parts(c: Column, fraction_digits: int | None = None) -> Column:
-    """Date and time parts of 'yyyy-MM-dd HH:mm:ss[.f]' text, null if it has another shape.
-
-    Use in one projection and :func:`wallclock_from_parts` in the next, so the
-    text is split once per row however many parts are read.
-    """
-    tail = r"(\.\d{1,9})?$" if fraction_digits else "$"
-    return F.when(c.rlike(_WALLCLOCK + tail), F.split(c, r"[-: .]", -1))
-
-
-def wallclock_from_parts(parts: str, fraction_digits: int | None = None) -> Column:
-    """TIMESTAMP_NTZ from the :func:`wallclock_parts` column ``parts``.
-
-    Null unless a real calendar time; a fraction is truncated (not rounded) to
-    ``fraction_digits`` digits.
-    """
-    return F.expr(_from_parts_sql(_q(parts), fraction_digits or 0))
-
-
-def with_wallclock(
-    df: DataFrame, src: str, out: str, fraction_digits: int | None = None
-) -> DataFrame:
-    """Add ``out``: ``src`` text 'yyyy-MM-dd HH:mm:ss' parsed as TIMESTAMP_NTZ."""
-    tmp = f"_{out}_parts"
-    df = df.withColumn(tmp, wallclock_parts(F.col(src), fraction_digits))
-    return df.withColumn(out, wallclock_from_parts(tmp, fraction_digits)).drop(tmp)
-
-
 def with_iso_utc(df: DataFrame, src: Column, out: str) -> DataFrame:
     """Add ``out``: ISO-8601 text such as 2024-03-05T12:00:00Z as UTC TIMESTAMP_NTZ.
 
@@ -144,16 +94,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1e6)
 
 
-def ntz_window_start(ts: Column, seconds: int) -> Column:
-    """Start of the epoch-aligned, half-open window of ``seconds`` holding ``ts``."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-    step = seconds * 1_000_000
-    start = micros - F.pmod(micros, F.lit(step))
-    return F.timestamp_add(
-        "MICROSECOND", start, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    )
-
-
 def fence(df: DataFrame) -> DataFrame:
     """Pass ``df`` through a one-row-in, one-row-out generator.
 

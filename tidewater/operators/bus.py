@@ -16,19 +16,29 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import text
 from tidewater.operators import sequence
+from tidewater.sources.table_def import ColumnDef, TableDef, type_fields, typed_projection
+from tidewater.sources.table_def import constraint_violations as table_constraints
 from tidewater.session import cut_lineage, read_table, spread
 
-#: Declared columns of tbl_Bus, in file order, with their Spark types.
-BUS_COLUMNS = [
-    ("tracking_id", "bigint"),
-    ("gps_update", "timestamp_ntz"),
-    ("created_utc", "timestamp_ntz"),
-    ("modified_utc", "timestamp_ntz"),
-    ("traction_battery", "float"),
-    ("battery_health", "float"),
-    ("range", "smallint"),
-    ("battery_charging_ind", "boolean"),
-]
+#: Declaration of table tbl_Bus: columns in file order with declared type,
+#: nullability, key flag, date format and fractional scale.
+BUS_TABLE = TableDef(
+    name="tbl_Bus",
+    path="dbo/tbl_bus/",
+    owner="dbo",
+    columns=(
+        ColumnDef("tracking_id", "INT8", nullable=False, key=True),
+        ColumnDef("gps_update", "DATETIME", nullable=False, key=True, date_format="YYYY-MM-dd HH:mm:ss"),
+        ColumnDef("created_utc", "DATETIME", date_format="YYYY-MM-dd HH:mm:ss.F", scale=3),
+        ColumnDef("modified_utc", "DATETIME", date_format="YYYY-MM-dd HH:mm:ss.F", scale=3),
+        ColumnDef("traction_battery", "REAL4"),
+        ColumnDef("battery_health", "REAL4"),
+        ColumnDef("range", "INT2"),
+        ColumnDef("battery_charging_ind", "BOOLEAN"),
+    ),
+)
+#: Declared columns of tbl_Bus with their Spark types.
+BUS_COLUMNS = [(c.name, c.spark_type) for c in BUS_TABLE.columns]
 BUS_NAMES = [n for n, _ in BUS_COLUMNS]
 BUS_KEY = ["tracking_id", "gps_update"]
 BOM = "\ufeff"  # byte-order mark some landed files start with
@@ -56,45 +66,13 @@ def raw_fields(lines: DataFrame, n: int = 8) -> DataFrame:
     return lines.select("file_path", "line_no", *cols)
 
 
-#: Datetime columns and the fraction digits they keep.
-_DATETIMES = {"gps_update": None, "created_utc": 3, "modified_utc": 3}
-
-
 def _typed_projection(lines: DataFrame) -> DataFrame:
-    """Split, trim and parse every non-header line; keeps the raw text fields too.
-
-    Three projections, each over the previous one's columns: split the line,
-    cut the fields (and the datetime parts), then type them.  Catalyst keeps them
-    apart because every intermediate column is used more than once, so each line
-    is split once and each field parsed once per row.
-    """
+    """Split every non-header line and type its fields (keeping text and values)."""
     parts = F.split(F.regexp_replace(F.col("line"), rf"^{BOM}", ""), ",", -1)
-    raw = {
-        n: text.blank_to_null(F.try_element_at(F.col("_parts"), F.lit(i + 1)))
-        for i, n in enumerate(BUS_NAMES)
-    }
     df = spread(lines.where(~is_header(F.col("line")))).select(
         "file_path", "line_no", "line", parts.alias("_parts")
     )
-    df = df.select(
-        "file_path", "line_no", "line",
-        F.size("_parts").alias("_fields"),
-        *[raw[n].alias(f"_raw_{n}") for n in BUS_NAMES],
-        *[text.wallclock_parts(raw[n], d).alias(f"_dt_{n}") for n, d in _DATETIMES.items()],
-    )
-    typed = {
-        "_val_tracking_id": text.strict_long("_raw_tracking_id"),
-        **{
-            f"_val_{n}": text.wallclock_from_parts(f"_dt_{n}", d)
-            for n, d in _DATETIMES.items()
-        },
-        "_val_traction_battery": text.strict_float("_raw_traction_battery"),
-        "_val_battery_health": text.strict_float("_raw_battery_health"),
-        "_val_range": text.strict_short("_raw_range"),
-        "_val_battery_charging_ind": text.flag("_raw_battery_charging_ind"),
-    }
-    keep = ["file_path", "line_no", "line", "_fields", *[f"_raw_{n}" for n in BUS_NAMES]]
-    return df.select(*keep, *[c.alias(k) for k, c in typed.items()])
+    return typed_projection(df, BUS_TABLE, "_parts", ["file_path", "line_no", "line"])
 
 
 def typed_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
@@ -104,19 +82,11 @@ def typed_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     name of the first declared column whose non-empty text does not parse, else
     null.  Rejected rows carry null typed columns.  Header lines give no row.
     """
-    p = _typed_projection(lines)
-    reason = F.when(F.col("_fields") != 8, F.lit("field_count"))
-    for n in BUS_NAMES:
-        reason = reason.when(
-            F.col(f"_raw_{n}").isNotNull() & F.col(f"_val_{n}").isNull(), F.lit(n)
-        )
-    ok = reason.isNull()
-    extra = [F.col("line")] if keep_line else []
-    fields = [F.col("file_path"), F.col("line_no")]
-    fields += [F.when(ok, F.col(f"_val_{n}")).cast(t).alias(n) for n, t in BUS_COLUMNS]
-    # the generator also fences later filters on the reason (see text.fence)
-    row = F.struct(*fields, reason.alias("reject_reason"), *extra)
-    return p.select(F.inline(F.array(row)))
+    parts = F.split(F.regexp_replace(F.col("line"), rf"^{BOM}", ""), ",", -1)
+    df = spread(lines.where(~is_header(F.col("line")))).select(
+        "file_path", "line_no", "line", parts.alias("_parts")
+    )
+    return type_fields(df, BUS_TABLE, "_parts", ["file_path", "line_no"], ["line"] if keep_line else [])
 
 
 def valid_rows(lines: DataFrame) -> DataFrame:
@@ -201,25 +171,8 @@ def bus_datetime_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def constraint_violations(rows: DataFrame) -> DataFrame:
-    """Tag rows that break the NOT NULL key columns or the composite primary key.
-
-    Duplicate keys are found with a grouped count (combined map-side) joined back
-    on the key; only keys seen more than once take part in the join.
-    """
-    null_key = F.col("tracking_id").isNull() | F.col("gps_update").isNull()
-    nulls = rows.where(null_key).select(
-        "file_path", "line_no", "tracking_id", "gps_update",
-        F.lit("null_key").alias("violation"), F.lit(None).cast("bigint").alias("key_rows"),
-    )
-    keyed = rows.where(~null_key)
-    dup_keys = (
-        keyed.groupBy(*BUS_KEY).agg(F.count(F.lit(1)).alias("key_rows")).where("key_rows > 1")
-    )
-    dups = keyed.join(dup_keys, BUS_KEY).select(
-        "file_path", "line_no", "tracking_id", "gps_update",
-        F.lit("duplicate_key").alias("violation"), "key_rows",
-    )
-    return nulls.unionByName(dups)
+    """Tag rows that break tbl_Bus's NOT NULL key columns or its composite primary key."""
+    return table_constraints(rows, BUS_TABLE, ["file_path", "line_no"])
 
 
 def bus_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
