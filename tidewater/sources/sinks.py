@@ -171,8 +171,10 @@ def merge_into(
     ``resolve`` reduces a frame holding old and new rows to the surviving row
     per key.  Only the hash buckets the batch touches are read and rewritten
     (dynamic partition overwrite), so a small batch costs little against a large
-    table.  The merged buckets are checkpointed to the shared folder first, so the
-    write never reads the files it replaces.
+    table.  Size ``buckets`` so that one bucket is a comfortable task (around a
+    gigabyte): the merge rewrites whole buckets.  The merged buckets are
+    checkpointed to the shared folder first, so the write never reads the files
+    it replaces.
     """
     spark = batch.sparkSession
     batch = batch.withColumn(BUCKET_COL, key_bucket(key, buckets))
@@ -185,8 +187,10 @@ def merge_into(
         both = batch
     merged = resolve(both.drop(BUCKET_COL)).withColumn(BUCKET_COL, key_bucket(key, buckets))
     merged = cut_lineage(merged)
+    # one writer per bucket: files per merge grow with the buckets touched, not
+    # with buckets x shuffle partitions
     (
-        merged.write.mode("overwrite")
+        merged.repartition(BUCKET_COL).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COL)
         .parquet(target)
