@@ -84,3 +84,25 @@ def test_ratio_of_averages_not_average_of_ratios(spark):
     assert len(out) == 1
     assert out[0]["eval_ts"] == dt.datetime(2024, 3, 1, 0, 5, 0)
     assert abs(out[0]["utilization_pct"] - 19.0) < 1e-12
+
+
+def test_memory_trend_against_brute_force(spark, data_dir):
+    import numpy as np
+
+    root = f"{data_dir}/sf0.001"
+    got = {(r["container_id"], r["day"]): r for r in containers.container_memory_trend(spark, root).collect()}
+    pts = containers.container_points(spark, root).where("container_id IS NOT NULL").collect()
+    groups = {}
+    for p in pts:
+        groups.setdefault((p["container_id"], p["event_time"].date()), []).append(p)
+    assert set(got) == set(groups)
+    for k, ps in groups.items():
+        x = np.array([(p["event_time"] - dt.datetime(1970, 1, 1)).total_seconds() / 3600 for p in ps])
+        y = np.array([p["value"] for p in ps])
+        assert got[k]["points"] == len(ps)
+        assert abs(got[k]["mean_pct"] - y.mean()) < 1e-9
+        if len(set(x)) > 1:
+            want = np.polyfit(x - x.mean(), y, 1)[0]
+            assert abs(got[k]["slope_pct_per_hour"] - want) <= 1e-6 * max(1.0, abs(want))
+        else:
+            assert got[k]["slope_pct_per_hour"] is None

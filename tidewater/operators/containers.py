@@ -215,3 +215,16 @@ def container_reject_report(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("day", "reason")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def container_memory_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per container and day: points, mean utilization and its least-squares slope
+    in percentage points per hour (null when all points share one time), to spot
+    containers whose memory keeps growing."""
+    pts = _with_container(spark, root)
+    hours = text.ntz_seconds(F.col("event_time")) / F.lit(3600.0)
+    return pts.groupBy("container_id", F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("points"),
+        F.avg("value").alias("mean_pct"),
+        F.regr_slope(F.col("value"), hours).alias("slope_pct_per_hour"),
+    )

@@ -302,3 +302,41 @@ SELECT server, database_name, table_name,
        arg_max(last_state, (last_started, batch_id)) AS last_state
 FROM tasks GROUP BY ALL
 """
+
+
+def run_overlaps(runs: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+    """Runs that start while another run of the same job is still open.
+
+    A sweep over start (+1) and end (-1) events per job: the running sum at a
+    start is the number of runs open then, itself included.  No pairs of runs
+    are formed, and the running sum is bucketed by day, so a busy job spreads
+    over many tasks.  Unfinished runs stay open.  At equal times an end is
+    counted before a start, so back-to-back runs do not overlap.
+    """
+    from tidewater.operators import sequence
+
+    starts = runs.select(
+        "job_name", "run_id", F.col("started_on").alias("t"), F.lit(1).alias("d"), F.lit(1).alias("_o")
+    )
+    ends = runs.where(F.col("completed_on").isNotNull()).select(
+        "job_name", "run_id", F.col("completed_on").alias("t"), F.lit(-1).alias("d"), F.lit(0).alias("_o")
+    )
+    ev = starts.unionByName(ends).withColumn("_b", sequence.time_bucket(F.col("t"), bucket_seconds))
+    ev = sequence.keyed_running_sum(ev, ["job_name"], ["t", "_o", "run_id"], "_b", "d", "open_runs")
+    hit = ev.where((F.col("d") == 1) & (F.col("open_runs") > 1))
+    return hit.select("run_id", "job_name", F.col("t").alias("started_on"), "open_runs")
+
+
+def job_run_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Export runs started while another run of the same job was still running."""
+    return run_overlaps(_runs(spark, root))
+
+
+JOB_RUN_OVERLAP_SQL = """
+WITH ev AS (
+  SELECT job_name, run_id, started_on AS t, 1 AS d, 1 AS o FROM job_runs
+  UNION ALL
+  SELECT job_name, run_id, completed_on, -1, 0 FROM job_runs WHERE completed_on IS NOT NULL),
+s AS (SELECT *, sum(d) OVER (PARTITION BY job_name ORDER BY t, o, run_id ROWS UNBOUNDED PRECEDING) AS open_runs FROM ev)
+SELECT run_id, job_name, t AS started_on, open_runs::BIGINT AS open_runs FROM s WHERE d = 1 AND open_runs > 1
+"""

@@ -66,3 +66,29 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+#: Session settings these jobs are designed for on a large cluster: adaptive
+#: execution (coalesces small shuffle partitions, splits skewed join partitions,
+#: switches to broadcast only below the size threshold), RocksDB state for the
+#: streaming jobs' keyed state, and micro-second timestamps in Parquet so row-group
+#: statistics stay usable.  ``spark.sql.shuffle.partitions`` should be sized so
+#: a partition is a few hundred megabytes at the data's scale.
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply :data:`SCALE_CONF` to a session builder."""
+    for k, v in SCALE_CONF.items():
+        builder = builder.config(k, v)
+    return builder
