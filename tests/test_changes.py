@@ -46,3 +46,16 @@ def test_history_versions(spark):
         (2, 1, None, dt.datetime(2024, 3, 1)),
         (3, 1, 30, None),
     ]
+
+
+def test_latest_status_lists_jobs_without_runs(spark):
+    from tidewater.operators import job_runs
+
+    runs = spark.createDataFrame(
+        [("r1", "a", dt.datetime(2024, 3, 1), "FAILED"), ("r2", "a", dt.datetime(2024, 3, 1), "SUCCEEDED"),
+         ("r3", "b", dt.datetime(2024, 3, 2), "TIMEOUT")],
+        "run_id string, job_name string, started_on timestamp_ntz, state string",
+    )
+    jobs = spark.createDataFrame([("a",), ("b",), ("c",)], "job_name string")
+    out = {r["job_name"]: (r["run_id"], r["outcome"]) for r in job_runs.newest_runs(runs, jobs).collect()}
+    assert out == {"a": ("r2", "success"), "b": ("r3", "in_progress"), "c": (None, "not_found")}

@@ -80,3 +80,30 @@ def test_csv_files_round_trip(spark, scratch, data_dir):
     assert sorted(got.select(*cols).collect(), key=repr) == sorted(want.select(*cols).collect(), key=repr)
     raw = table_def.csv_scan(spark, scratch)
     assert raw.count() == lines.count()
+
+
+def test_csv_file_stream_loads_each_file_once(spark, scratch):
+    from tidewater.streaming import jobs
+
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+    # made-up landed files; the second run finds one new file in the same folder
+    files = {
+        "a.csv": "tracking_id,gps_update,created_utc,modified_utc,traction_battery,battery_health,range,battery_charging_ind\n"
+                 "1,2024-03-01 10:00:00,,,1.5,2,3,1\n2,2024-03-01 10:00:00,,,1,2,40000,0\n",
+        "b.csv": "3,2024-03-01 11:00:00,2024-03-01 11:00:00.12,,1,2,3,true\n",
+    }
+
+    def run():
+        return jobs.csv_file_ingest(spark, landing, bus.BUS_TABLE, out, f"{scratch}/q", f"{scratch}/chk")
+
+    with open(f"{landing}/a.csv", "w") as f:
+        f.write(files["a.csv"])
+    run().awaitTermination()
+    with open(f"{landing}/b.csv", "w") as f:
+        f.write(files["b.csv"])
+    run().awaitTermination()
+    run().awaitTermination()
+    got = sorted(r["tracking_id"] for r in spark.read.parquet(out).collect())
+    assert got == [1, 3]
+    assert [r["reject_reason"] for r in spark.read.parquet(f"{scratch}/q").collect()] == ["range"]

@@ -14,7 +14,9 @@ def publish_points(logs: DataFrame, metrics: str, rejects: str) -> DataFrame:
     """Append new metric points (by event id) to ``metrics`` and write rejects aside."""
     ev = containers.decode_container_events(logs)
     ev.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(rejects)
-    points = containers.metric_points(logs)
+    points = containers.metric_points(logs).withColumn(
+        "dimensions", F.create_map(F.lit("ContainerId"), F.col("container_id"))
+    )
     return sinks.append_new(points, metrics, ["event_id"])
 
 

@@ -316,18 +316,31 @@ def csv_scan(spark, paths, schema=None, **options) -> DataFrame:
     return reader.csv(paths)
 
 
+def typed_text_lines(lines: DataFrame, table: TableDef, delimiter: str = ",") -> DataFrame:
+    """Type ``file_path, line`` rows of delimited text by ``table``.
+
+    Lines are split on ``delimiter`` (no quoting); a header line (first field,
+    without a byte-order mark and blanks, equal to the first column's name)
+    gives no row.  The result has ``file_path``, the typed columns,
+    ``reject_reason`` and the raw ``line``.
+    """
+    sep = re.escape(delimiter)
+    first = F.regexp_replace(F.split("line", sep, -1)[0], "^[\\s\ufeff]+|\\s+$", "")
+    lines = lines.where(F.coalesce(first != F.lit(table.columns[0].name), F.lit(True)))
+    parts = F.split(F.regexp_replace("line", "^\ufeff", ""), sep, -1)
+    return type_fields(
+        lines.select("file_path", "line", parts.alias("_parts")), table, "_parts", ["file_path"], ["line"]
+    )
+
+
 def csv_typed_scan(spark, paths, table: TableDef, delimiter: str = ",") -> DataFrame:
     """Read delimited text files into the declared columns and types, with reject reasons.
 
-    Lines are read as text (no quoting, as the landed files have none), split on
-    ``delimiter`` and typed by :func:`type_fields`; header lines (first field
-    equal to the first column's name) give no row.  ``file_path`` and the raw
-    ``line`` are kept, so rejects can be quarantined with their text.
+    Lines are read as text (no quoting, as the landed files have none) and
+    typed by :func:`typed_text_lines`; ``file_path`` and the raw ``line`` are
+    kept, so rejects can be quarantined with their text.
     """
     lines = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")
     )
-    first = F.regexp_replace(F.split("line", re.escape(delimiter), -1)[0], "^[\\s\ufeff]+|\\s+$", "")
-    lines = lines.where(F.coalesce(first != F.lit(table.columns[0].name), F.lit(True)))
-    parts = F.split(F.regexp_replace("line", "^\ufeff", ""), re.escape(delimiter), -1)
-    return type_fields(lines.select("file_path", "line", parts.alias("_parts")), table, "_parts", ["file_path", "line"])
+    return typed_text_lines(lines, table, delimiter)
