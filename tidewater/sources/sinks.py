@@ -222,12 +222,19 @@ def jdbc_execute(spark: SparkSession, url: str, statements: Sequence[str], props
 
 
 def jdbc_full_load(
-    df: DataFrame, url: str, table: str, props: dict | None = None, batchsize: int = 10000
+    df: DataFrame,
+    url: str,
+    table: str,
+    props: dict | None = None,
+    batchsize: int = 10000,
+    max_connections: int = 8,
 ) -> None:
     """Replace all rows of an existing JDBC table with ``df``, keeping its DDL.
 
     Uses truncate-and-insert, so declared types, NOT NULL columns and the primary
-    key survive.  Rerunning after a failure reaches the same final rows.
+    key survive.  Rerunning after a failure reaches the same final rows.  At most
+    ``max_connections`` tasks write at once, so a large cluster does not flood the
+    database with connections.
     """
     (
         df.write.format("jdbc")
@@ -236,6 +243,7 @@ def jdbc_full_load(
         .option("dbtable", table)
         .option("truncate", "true")
         .option("batchsize", batchsize)
+        .option("numPartitions", max_connections)
         .options(**(props or {}))
         .save()
     )
