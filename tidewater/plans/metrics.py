@@ -10,14 +10,14 @@ from tidewater.session import read_table, run_dir
 from tidewater.sources import sinks
 
 
-def publish_points(logs: DataFrame, metrics: str, rejects: str) -> DataFrame:
+def publish_points(logs: DataFrame, metrics: str, rejects: str) -> None:
     """Append new metric points (by event id) to ``metrics`` and write rejects aside."""
     ev = containers.decode_container_events(logs)
     ev.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(rejects)
     points = containers.metric_points(logs).withColumn(
         "dimensions", F.create_map(F.lit("ContainerId"), F.col("container_id"))
     )
-    return sinks.append_new(points, metrics, ["event_id"])
+    sinks.append_new(points, metrics, ["event_id"])
 
 
 def container_memory_metrics(spark: SparkSession, root: str, metrics: str | None = None) -> DataFrame:

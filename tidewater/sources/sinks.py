@@ -99,21 +99,19 @@ def write_landing(
 # ---------------------------------------------------------------- outbox
 
 
-def append_new(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+def append_new(df: DataFrame, path: str, key: Sequence[str]) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``.
 
     Existing entries are never changed and a rerun on the same input adds
-    nothing.  Returns the rows that were new (read back from what was written
-    is not needed: the returned frame is the anti-joined input).
+    nothing.  The existing keys are read before the job writes, and files are
+    committed only when the job ends, so a retried task sees the same keys.
     """
     spark = df.sparkSession
     fresh = df.dropDuplicates(list(key))
     if path_exists(spark, path):
         seen = spark.read.parquet(path).select(*key).distinct()
         fresh = fresh.join(seen, list(key), "left_anti")
-    fresh = cut_lineage(fresh)
     fresh.write.mode("append").parquet(path)
-    return fresh
 
 
 # ---------------------------------------------------------------- versions
