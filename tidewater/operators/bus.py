@@ -379,6 +379,50 @@ def pending_table_paths(spark: SparkSession, root: str) -> DataFrame:
     return pending_paths(_lines(spark, root), read_table(spark, root, "load_ledger"))
 
 
+def normalized_path(c: Column) -> Column:
+    """A table path with case, trailing slashes and zero-padding of numbers ignored."""
+    trimmed = F.regexp_replace(c, "/+$", "")
+    return F.lower(F.regexp_replace(trimmed, "(^|[^0-9])0+([0-9])", "$1$2"))
+
+
+def ledger_hygiene(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Classify ledger entries: 'exact' (names a table path as text), 'near_miss'
+    (matches one only up to case, a trailing slash or zero-padding, with the
+    path it was probably meant for), or 'unknown'.
+
+    A near miss means a finished table path is still loaded again; the report
+    shows which entry to correct.  Both sides are reduced to distinct paths
+    before they are joined.
+    """
+    paths = lines.select(table_path(F.col("file_path")).alias("table_path")).distinct()
+    entries = ledger.groupBy("file_path").agg(F.count(F.lit(1)).alias("entries"))
+    exact = paths.select(F.col("table_path").alias("file_path"), F.lit(True).alias("_exact"))
+    near = paths.groupBy(normalized_path(F.col("table_path")).alias("_n")).agg(
+        F.min("table_path").alias("_suggested")
+    )
+    out = (
+        entries.withColumn("_n", normalized_path(F.col("file_path")))
+        .join(exact, "file_path", "left")
+        .join(near, "_n", "left")
+    )
+    status = (
+        F.when(F.col("_exact"), F.lit("exact"))
+        .when(F.col("_suggested").isNotNull(), F.lit("near_miss"))
+        .otherwise(F.lit("unknown"))
+    )
+    return out.select(
+        F.col("file_path").alias("ledger_entry"),
+        "entries",
+        status.alias("status"),
+        F.when(status == "near_miss", F.col("_suggested")).alias("suggested_path"),
+    )
+
+
+def ledger_hygiene_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger entries of the resumable load checked against the landed table paths."""
+    return ledger_hygiene(_lines(spark, root), read_table(spark, root, "load_ledger"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 #: Typed telemetry lines (header lines dropped), as a CTE named ``typed``.
@@ -615,3 +659,17 @@ SELECT file_path, line_no, tracking_id, gps_update, created_utc, modified_utc, t
        range, battery_charging_ind
 FROM valid
 """
+
+LEDGER_HYGIENE_REPORT_SQL = r"""
+WITH paths AS (SELECT DISTINCT regexp_replace(file_path, '/[^/]*$', '') AS table_path FROM bus_csv),
+norm AS (SELECT lower(regexp_replace(regexp_replace(table_path, '/+$', ''), '(^|[^0-9])0+([0-9])', '\1\2', 'g')) AS n,
+                min(table_path) AS suggested FROM paths GROUP BY 1),
+led AS (SELECT file_path, count(*)::BIGINT AS entries,
+               lower(regexp_replace(regexp_replace(file_path, '/+$', ''), '(^|[^0-9])0+([0-9])', '\1\2', 'g')) AS n
+        FROM load_ledger GROUP BY file_path)
+SELECT led.file_path AS ledger_entry, entries,
+       CASE WHEN led.file_path IN (SELECT table_path FROM paths) THEN 'exact'
+            WHEN norm.suggested IS NOT NULL THEN 'near_miss' ELSE 'unknown' END AS status,
+       CASE WHEN led.file_path NOT IN (SELECT table_path FROM paths) THEN norm.suggested END AS suggested_path
+FROM led LEFT JOIN norm USING (n)
+"""
