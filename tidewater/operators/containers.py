@@ -222,9 +222,95 @@ def container_memory_trend(spark: SparkSession, root: str) -> DataFrame:
     in percentage points per hour (null when all points share one time), to spot
     containers whose memory keeps growing."""
     pts = _with_container(spark, root)
-    hours = text.ntz_seconds(F.col("event_time")) / F.lit(3600.0)
+    # hours since the day's midnight: the same slope as hours since the epoch,
+    # without cancellation between large, nearly equal numbers
+    day_start = F.to_date("event_time").cast("timestamp_ntz")
+    hours = F.timestamp_diff("MICROSECOND", day_start, F.col("event_time")).cast("double") / F.lit(3.6e9)
     return pts.groupBy("container_id", F.to_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("points"),
         F.avg("value").alias("mean_pct"),
         F.regr_slope(F.col("value"), hours).alias("slope_pct_per_hour"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_NUMBER_TYPES = "('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT')"
+
+#: Decoded container events (``decoded``) and their qualifying metric points (``points``).
+CONTAINER_EVENTS_CTE = f"""
+env AS (SELECT ts, awslogs.data AS data FROM container_logs WHERE awslogs IS NOT NULL AND len(awslogs.data) > 0),
+el AS (SELECT ts, unnest(data) AS d, unnest(generate_series(0, len(data) - 1)) AS element_no FROM env),
+dec AS (SELECT ts, element_no::INTEGER AS element_no, try(from_base64(d)) AS raw FROM el),
+doc AS (SELECT *, try(decode(raw)) AS txt FROM dec),
+cls AS (SELECT *, CASE WHEN txt IS NULL THEN false WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' ELSE false END AS obj
+        FROM doc),
+bad AS (SELECT ts, element_no, CASE WHEN raw IS NULL THEN 'bad_base64' ELSE 'bad_payload' END AS reject_reason
+        FROM cls WHERE NOT obj),
+evs AS (
+  SELECT ts, element_no,
+         unnest(from_json(json_extract(txt, '$.logEvents'), '[{{"id": "VARCHAR", "timestamp": "BIGINT", "message": "VARCHAR"}}]')) AS e
+  FROM cls WHERE obj),
+ev0 AS (
+  SELECT ts, element_no, e.id AS event_id, make_timestamp(e.timestamp * 1000) AS event_time, e.message AS msg,
+         CASE WHEN e.message IS NULL THEN false WHEN json_valid(e.message) THEN json_type(e.message) = 'OBJECT' ELSE false END AS mobj
+  FROM evs),
+ev AS (SELECT *, CASE WHEN mobj THEN msg END AS m FROM ev0),
+decoded AS (
+  SELECT ts, element_no, event_id, event_time,
+    CASE WHEN mobj THEN json_extract_string(m, '$.ContainerId') END AS container_id,
+    CASE WHEN mobj THEN json_extract_string(m, '$.Type') END AS type,
+    CASE WHEN mobj THEN json_extract_string(m, '$.ClusterName') END AS cluster_name,
+    CASE WHEN mobj AND json_type(m, '$.MemoryUtilized') IN {_NUMBER_TYPES} THEN json_extract(m, '$.MemoryUtilized')::DOUBLE END AS memory_utilized,
+    CASE WHEN mobj AND json_type(m, '$.MemoryReserved') IN {_NUMBER_TYPES} THEN json_extract(m, '$.MemoryReserved')::DOUBLE END AS memory_reserved,
+    CASE WHEN NOT mobj THEN 'bad_message' END AS reject_reason
+  FROM ev
+  UNION ALL
+  SELECT ts, element_no, NULL, NULL, NULL, NULL, NULL, NULL, NULL, reject_reason FROM bad),
+points AS (
+  SELECT event_id, ts, event_time, container_id, 'MyCustomNamespace' AS namespace,
+         'MemoryUtilizationPercentage' AS metric_name, 'Percent' AS unit,
+         memory_utilized / memory_reserved * 100 AS value
+  FROM decoded
+  WHERE reject_reason IS NULL AND memory_utilized IS NOT NULL AND memory_reserved IS NOT NULL
+    AND memory_utilized <> 0 AND memory_reserved <> 0
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ts, element_no, event_time NULLS FIRST,
+                             container_id NULLS FIRST, memory_utilized, memory_reserved) = 1)
+"""
+
+DECODED_CONTAINER_EVENTS_SQL = "WITH" + CONTAINER_EVENTS_CTE + "SELECT * FROM decoded"
+
+CONTAINER_MEMORY_METRICS_SQL = "WITH" + CONTAINER_EVENTS_CTE + "SELECT * FROM points"
+
+CONTAINER_MEMORY_5MIN_AVG_SQL = "WITH" + CONTAINER_EVENTS_CTE + """
+SELECT container_id, time_bucket(INTERVAL 300 SECOND, event_time) AS window_start, count(*)::BIGINT AS points,
+       avg(value) AS avg_pct, max(value) AS max_pct
+FROM points WHERE container_id IS NOT NULL GROUP BY ALL
+"""
+
+CONTAINER_REJECT_REPORT_SQL = "WITH" + CONTAINER_EVENTS_CTE + """
+SELECT CAST(ts AS DATE) AS day, reason, count(*)::BIGINT AS rows FROM (
+  SELECT ts, coalesce(reject_reason,
+           CASE WHEN NOT (memory_utilized IS NOT NULL AND memory_reserved IS NOT NULL
+                          AND memory_utilized <> 0 AND memory_reserved <> 0) THEN 'no_metric' END) AS reason
+  FROM decoded)
+WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+SUSTAINED_MEMORY_PRESSURE_SQL = "WITH" + CONTAINER_EVENTS_CTE + """,
+p AS (SELECT container_id, event_id, event_time, value, value > 80 AS hot,
+             lag(value > 80) OVER (PARTITION BY container_id ORDER BY event_time, event_id) AS prev_hot
+      FROM points WHERE container_id IS NOT NULL),
+e AS (SELECT *, sum(CASE WHEN hot AND NOT coalesce(prev_hot, false) THEN 1 ELSE 0 END)
+               OVER (PARTITION BY container_id ORDER BY event_time, event_id) AS episode FROM p)
+SELECT container_id, min(event_time) AS start_time, max(event_time) AS end_time, count(*)::BIGINT AS points,
+       max(value) AS max_pct
+FROM e WHERE hot GROUP BY container_id, episode HAVING count(*) >= 3
+"""
+
+CONTAINER_MEMORY_TREND_SQL = "WITH" + CONTAINER_EVENTS_CTE + """
+SELECT container_id, CAST(event_time AS DATE) AS day, count(*)::BIGINT AS points, avg(value) AS mean_pct,
+       CASE WHEN min(event_time) < max(event_time)
+            THEN regr_slope(value, epoch_us(event_time - date_trunc('day', event_time)) / 3600000000.0) END AS slope_pct_per_hour
+FROM points WHERE container_id IS NOT NULL GROUP BY ALL
+"""

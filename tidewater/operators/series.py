@@ -59,16 +59,17 @@ def parse_labels(df: DataFrame, col: str = "series") -> DataFrame:
 
 def series_id(series: Column) -> Column:
     """A key equal for dumps holding the same pairs in any order."""
-    return F.array_join(F.array_sort(pairs(series)), ", ")
+    return F.array_join(F.sort_array(pairs(series)), ", ")
 
 
 def label(series: Column, key: str) -> Column:
-    """The value of label ``key`` in a dump (first ' - ' splits), null if absent."""
-    entries = F.filter(pairs(series), lambda x: F.substring_index(x, " - ", 1) == F.lit(key))
-    first = F.element_at(entries, 1)
-    return F.when(
-        F.size(entries) > 0, F.substring(first, F.locate(" - ", first) + 3, F.lit(1 << 30))
-    )
+    """The value of label ``key`` in a dump (its first pair with that key), null if absent.
+
+    A regular expression anchored at a pair boundary, so it runs as generated
+    code on every sample; a value never holds ', ', which separates pairs.
+    """
+    pattern = r"(?:^|, )\Q" + key + r"\E - (.*?)(?=, |$)"
+    return F.when(series.rlike(pattern), F.regexp_extract(series, pattern, 1))
 
 
 def instant(ts: Column, step_seconds: int = STEP_SECONDS) -> Column:
@@ -161,11 +162,12 @@ def cluster_utilization_ratio(spark: SparkSession, root: str) -> DataFrame:
     return out.select("cluster", "eval_ts", "avg_utilized", "avg_reserved", "utilization_pct")
 
 
-def series_sample_gaps(
-    spark: SparkSession, root: str, max_gap_seconds: int = 900, bucket_seconds: int = 86400
-) -> DataFrame:
-    """Consecutive samples of one series further apart than ``max_gap_seconds``."""
-    pts = _points(spark, root)
+def series_dimension(samples: DataFrame) -> DataFrame:
+    """One row per distinct series text: its sorted ``key=value`` key, metric and cluster.
+
+    The label set is parsed once per series rather than once per sample.
+    """
+    distinct = samples.select("series").distinct()
     sorted_pairs = F.array_sort(
         F.transform(
             pairs(F.col("series")),
@@ -176,14 +178,24 @@ def series_sample_gaps(
         )
     )
     key = F.array_join(F.transform(sorted_pairs, lambda e: F.concat(e["k"], F.lit("="), e["v"])), ",")
-    s = pts.select(
+    return distinct.select(
+        "series",
         key.alias("series_key"),
         label(F.col("series"), "__name__").alias("metric"),
         label(F.col("series"), "ClusterName").alias("cluster"),
-        "ts",
     )
-    # one row per series and instant of sampling; labels depend only on the series
-    s = s.groupBy("series_key", "ts").agg(F.first("metric").alias("metric"), F.first("cluster").alias("cluster"))
+
+
+def series_sample_gaps(
+    spark: SparkSession, root: str, max_gap_seconds: int = 900, bucket_seconds: int = 86400
+) -> DataFrame:
+    """Consecutive samples of one series further apart than ``max_gap_seconds``."""
+    pts = _points(spark, root)
+    # one row per series and instant of sampling, then the series' labels
+    at = pts.select("series", "ts").distinct()
+    s = at.join(series_dimension(pts), "series").groupBy("series_key", "ts").agg(
+        F.first("metric").alias("metric"), F.first("cluster").alias("cluster")
+    )
     s = s.withColumn("_b", sequence.time_bucket(F.col("ts"), bucket_seconds))
     s = sequence.keyed_lag(s, ["series_key"], ["ts"], "_b", {"ts": "gap_start"})
     gap = text.seconds_between(F.col("gap_start"), F.col("ts"))
@@ -192,3 +204,76 @@ def series_sample_gaps(
         "series_key", "metric", "cluster", "gap_start", F.col("ts").alias("gap_end"),
         gap.alias("gap_seconds"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _label_sql(key: str) -> str:
+    pick = f"list_filter(string_split(series, ', '), lambda x: strpos(x, ' - ') > 0 AND split_part(x, ' - ', 1) = '{key}')[1]"
+    return f"substr({pick}, strpos({pick}, ' - ') + 3)"
+
+
+#: Latest sample per series and five-minute instant, with metric, namespace and cluster.
+_LATEST_CTE = f"""
+s AS (
+  SELECT ts, value, array_to_string(list_sort(string_split(series, ', ')), ', ') AS sid,
+         {_label_sql('MetricName')} AS metric, {_label_sql('Namespace')} AS ns,
+         {_label_sql('ClusterName')} AS cluster,
+         make_timestamp((epoch_us(ts) + 299999999) // 300000000 * 300000000) AS eval_ts
+  FROM metric_points),
+latest AS (
+  SELECT sid, eval_ts, any_value(metric) AS metric, any_value(cluster) AS cluster,
+         (list(value ORDER BY ts, value))[-1] AS value
+  FROM s WHERE ns = 'ECS/ContainerInsights' GROUP BY sid, eval_ts)
+"""
+
+SERIES_INSTANT_AVERAGE_SQL = "WITH" + _LATEST_CTE + """
+SELECT metric AS metric_name, eval_ts, count(*)::BIGINT AS series_count, avg(value) AS avg_value
+FROM latest WHERE metric IS NOT NULL GROUP BY metric, eval_ts
+"""
+
+MEMORY_UTILIZATION_ALERT_SQL = "WITH" + _LATEST_CTE + """,
+u AS (SELECT eval_ts, avg(value) AS a FROM latest WHERE metric = 'MemoryUtilized' GROUP BY eval_ts),
+r AS (SELECT eval_ts, avg(value) AS a FROM latest WHERE metric = 'MemoryReserved' GROUP BY eval_ts)
+SELECT u.eval_ts, u.a AS avg_utilized, r.a AS avg_reserved, u.a / r.a * 100 AS utilization_pct
+FROM u JOIN r USING (eval_ts)
+WHERE r.a <> 0 AND NOT isnan(u.a / r.a * 100) AND u.a / r.a * 100 > 80
+"""
+
+CLUSTER_UTILIZATION_RATIO_SQL = "WITH" + _LATEST_CTE + """,
+u AS (SELECT cluster, eval_ts, avg(value) AS a FROM latest WHERE metric = 'MemoryUtilized' AND cluster IS NOT NULL GROUP BY ALL),
+r AS (SELECT cluster, eval_ts, avg(value) AS a FROM latest WHERE metric = 'MemoryReserved' AND cluster IS NOT NULL GROUP BY ALL)
+SELECT cluster, eval_ts, u.a AS avg_utilized, r.a AS avg_reserved, u.a / r.a * 100 AS utilization_pct
+FROM u JOIN r USING (cluster, eval_ts)
+WHERE r.a <> 0 OR isnan(r.a)
+"""
+
+SERIES_LABEL_PARSE_SQL = """
+WITH p AS (SELECT DISTINCT series, string_split(series, ', ') AS prs FROM metric_points),
+v AS (SELECT series, prs,
+        list_bool_and(list_transform(prs, lambda x: strpos(x, ' - ') > 0))
+        AND len(list_distinct(list_transform(prs, lambda x: split_part(x, ' - ', 1)))) = len(prs) AS valid
+      FROM p)
+SELECT series,
+  CASE WHEN valid THEN substr(list_filter(prs, lambda x: split_part(x, ' - ', 1) = '__name__')[1],
+                              strpos(list_filter(prs, lambda x: split_part(x, ' - ', 1) = '__name__')[1], ' - ') + 3) END AS metric,
+  CASE WHEN valid THEN map_from_entries(list_transform(prs, lambda x: {'key': split_part(x, ' - ', 1),
+                                                                   'value': substr(x, strpos(x, ' - ') + 3)})) END AS labels,
+  len(prs)::INTEGER AS label_count, valid
+FROM v
+"""
+
+SERIES_SAMPLE_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT series, ts FROM metric_points),
+k AS (
+  SELECT ts,
+    array_to_string(list_transform(list_sort(list_transform(string_split(series, ', '),
+        lambda x: {{'k': split_part(x, ' - ', 1), 'v': substr(x, strpos(x, ' - ') + 3)}})), lambda e: e.k || '=' || e.v), ',') AS series_key,
+    {_label_sql('__name__')} AS metric, {_label_sql('ClusterName')} AS cluster
+  FROM d),
+u AS (SELECT series_key, ts, any_value(metric) AS metric, any_value(cluster) AS cluster FROM k GROUP BY series_key, ts),
+g AS (SELECT *, lag(ts) OVER (PARTITION BY series_key ORDER BY ts) AS gap_start FROM u)
+SELECT series_key, metric, cluster, gap_start, ts AS gap_end, epoch_us(ts - gap_start) / 1e6 AS gap_seconds
+FROM g WHERE gap_start IS NOT NULL AND epoch_us(ts - gap_start) > 900000000
+"""
