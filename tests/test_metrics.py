@@ -87,7 +87,7 @@ def test_ratio_of_averages_not_average_of_ratios(spark):
 
 
 def test_memory_trend_against_brute_force(spark, data_dir):
-    import numpy as np
+    from fractions import Fraction
 
     root = f"{data_dir}/sf0.001"
     got = {(r["container_id"], r["day"]): r for r in containers.container_memory_trend(spark, root).collect()}
@@ -96,13 +96,18 @@ def test_memory_trend_against_brute_force(spark, data_dir):
     for p in pts:
         groups.setdefault((p["container_id"], p["event_time"].date()), []).append(p)
     assert set(got) == set(groups)
+    hour = dt.timedelta(hours=1)
     for k, ps in groups.items():
-        x = np.array([(p["event_time"] - dt.datetime(1970, 1, 1)).total_seconds() / 3600 for p in ps])
-        y = np.array([p["value"] for p in ps])
-        assert got[k]["points"] == len(ps)
-        assert abs(got[k]["mean_pct"] - y.mean()) < 1e-9
-        if len(set(x)) > 1:
-            want = np.polyfit(x - x.mean(), y, 1)[0]
-            assert abs(got[k]["slope_pct_per_hour"] - want) <= 1e-6 * max(1.0, abs(want))
-        else:
+        # exact least squares in rational arithmetic
+        xs = [Fraction((p["event_time"] - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1), hour // dt.timedelta(microseconds=1)) for p in ps]
+        ys = [Fraction(p["value"]) for p in ps]
+        n = len(xs)
+        mx, my = sum(xs) / n, sum(ys) / n
+        sxx = sum((x - mx) ** 2 for x in xs)
+        assert got[k]["points"] == n
+        assert abs(got[k]["mean_pct"] - float(my)) < 1e-9
+        if sxx == 0:
             assert got[k]["slope_pct_per_hour"] is None
+        else:
+            want = float(sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sxx)
+            assert abs(got[k]["slope_pct_per_hour"] - want) <= 1e-8 * max(1.0, abs(want))
