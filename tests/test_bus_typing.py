@@ -79,3 +79,25 @@ def test_latest_version_prefers_modified_then_path(spark):
     df = spark.createDataFrame(rows, schema)
     got = {r["tracking_id"]: r["traction_battery"] for r in bus.latest_version(df).collect()}
     assert got == {1: 3.0, 2: 5.0}
+
+
+def test_time_arithmetic_ignores_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.functions import text
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # the night clocks jump in New York: wall-clock times must still be one hour apart
+        df = spark.sql("SELECT timestamp_ntz'2024-03-10 01:30:00' a, timestamp_ntz'2024-03-10 02:30:00' b")
+        row = df.select(
+            text.seconds_between(F.col("a"), F.col("b")).alias("d"),
+            text.floor_ntz(F.col("b"), 3600).alias("h"),
+            text.from_epoch_micros(text.epoch_micros(F.col("b"))).alias("back"),
+        ).first()
+        assert row["d"] == 3600.0
+        assert row["h"] == dt.datetime(2024, 3, 10, 2, 0)
+        assert row["back"] == dt.datetime(2024, 3, 10, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -67,15 +67,46 @@ def with_iso_utc(df: DataFrame, src: Column, out: str) -> DataFrame:
     z = f"{t}.z"
     minutes = f"(try_cast(substr({z}, 2, 2) AS INT) * 60 + try_cast(substr({z}, 4, 2) AS INT))"
     offset = f"CASE WHEN {z} = 'Z' THEN 0 WHEN substr({z}, 1, 1) = '-' THEN -{minutes} ELSE {minutes} END"
-    expr = f"timestampadd(MINUTE, -({offset}), {local})"
-    return df.withColumn(out, F.expr(expr)).drop(tmp)
+    df = df.withColumn(f"{tmp}_local", F.expr(local)).withColumn(f"{tmp}_offset", F.expr(offset))
+    shifted = epoch_micros(F.col(f"{tmp}_local")) - F.col(f"{tmp}_offset").cast("bigint") * F.lit(60_000_000)
+    return df.withColumn(out, from_epoch_micros(shifted)).drop(tmp, f"{tmp}_local", f"{tmp}_offset")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, from its wall-clock fields.
+
+    Built from the date and the time of day (both zone-free for TIMESTAMP_NTZ),
+    so the result never depends on the session time zone, daylight-saving
+    changes included.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    clock = F.hour(ts).cast("bigint") * F.lit(3_600_000_000) + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+    secs = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
+    return days * F.lit(86_400_000_000) + clock + secs
+
+
+def from_epoch_micros(us: Column) -> Column:
+    """TIMESTAMP_NTZ for microseconds since 1970-01-01, independent of the session time zone."""
+    day_us = F.lit(86_400_000_000)
+    days = F.floor(us / day_us).cast("int")
+    rest = us - days.cast("bigint") * day_us
+    date = F.date_add(F.lit("1970-01-01").cast("date"), days)
+    hour = F.floor(rest / F.lit(3_600_000_000)).cast("int")
+    minute = F.floor(F.pmod(rest, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int")
+    sec = (F.pmod(rest, F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.try_make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), hour, minute, sec)
 
 
 def epoch_millis(c: Column) -> Column:
     """Epoch milliseconds to UTC wall-clock TIMESTAMP_NTZ (zone independent)."""
-    return F.timestamp_add(
-        "MILLISECOND", c.cast("bigint"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    )
+    return from_epoch_micros(c.cast("bigint") * F.lit(1000))
+
+
+def floor_ntz(ts: Column, seconds: int) -> Column:
+    """Start of the epoch-aligned period of ``seconds`` holding ``ts`` (e.g. 3600: the hour)."""
+    step = F.lit(seconds * 1_000_000)
+    us = epoch_micros(ts)
+    return from_epoch_micros(us - F.pmod(us, step))
 
 
 def is_json_object(c: Column) -> Column:
@@ -85,13 +116,12 @@ def is_json_object(c: Column) -> Column:
 
 def ntz_seconds(c: Column) -> Column:
     """Seconds since 1970-01-01 of a TIMESTAMP_NTZ, as a double with microseconds."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, c).cast("double") / F.lit(1e6)
+    return epoch_micros(c).cast("double") / F.lit(1e6)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds as a double, exact to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1e6)
+    return (epoch_micros(end) - epoch_micros(start)).cast("double") / F.lit(1e6)
 
 
 def fence(df: DataFrame) -> DataFrame:

@@ -157,13 +157,13 @@ def container_memory_hourly_percentiles(
 ) -> DataFrame:
     """Per container and hour: points, max and approximate p50/p95 utilization."""
     pts = _with_container(spark, root)
-    out = pts.groupBy("container_id", F.date_trunc("hour", "event_time").alias("hour")).agg(
+    out = pts.groupBy("container_id", text.floor_ntz(F.col("event_time"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("points"),
         F.max("value").alias("max_pct"),
         F.percentile_approx("value", [0.5, 0.95], accuracy).alias("_q"),
     )
     return out.select(
-        "container_id", F.col("hour").cast("timestamp_ntz").alias("hour"), "points", "max_pct",
+        "container_id", "hour", "points", "max_pct",
         F.col("_q")[0].alias("p50_pct"), F.col("_q")[1].alias("p95_pct"),
     )
 
@@ -224,8 +224,8 @@ def container_memory_trend(spark: SparkSession, root: str) -> DataFrame:
     pts = _with_container(spark, root)
     # hours since the day's midnight: the same slope as hours since the epoch,
     # without cancellation between large, nearly equal numbers
-    day_start = F.to_date("event_time").cast("timestamp_ntz")
-    hours = F.timestamp_diff("MICROSECOND", day_start, F.col("event_time")).cast("double") / F.lit(3.6e9)
+    day_us = text.epoch_micros(F.col("event_time")) - text.epoch_micros(text.floor_ntz(F.col("event_time"), 86400))
+    hours = day_us.cast("double") / F.lit(3.6e9)
     return pts.groupBy("container_id", F.to_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("points"),
         F.avg("value").alias("mean_pct"),

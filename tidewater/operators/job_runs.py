@@ -180,7 +180,7 @@ def stuck_runs(
         now = runs.select(F.max("started_on")).scalar()
     else:
         now = F.lit(as_of).cast("timestamp_ntz")
-    age_us = F.timestamp_diff("MICROSECOND", F.col("started_on"), now)
+    age_us = text.epoch_micros(now) - text.epoch_micros(F.col("started_on"))
     out = runs.where(
         F.col("state").isin("RUNNING", "STARTING")
         & (F.col("started_on") <= now)

@@ -21,11 +21,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import epoch_micros
+
 
 def time_bucket(ts: Column, seconds: int) -> Column:
     """Bucket number of a TIMESTAMP_NTZ: whole ``seconds`` since the epoch."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.floor(F.timestamp_diff("SECOND", epoch, ts) / F.lit(seconds)).cast("bigint")
+    return F.floor(epoch_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
 def position_bucket(pos: Column, width: int) -> Column:

@@ -74,11 +74,9 @@ def label(series: Column, key: str) -> Column:
 
 def instant(ts: Column, step_seconds: int = STEP_SECONDS) -> Column:
     """The evaluation instant of a sample: the smallest multiple of the step at or after ts."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, ts)
     step = step_seconds * 1_000_000
-    up = F.ceil(micros / F.lit(step)).cast("bigint") * F.lit(step)
-    return F.timestamp_add("MICROSECOND", up, epoch)
+    up = F.ceil(text.epoch_micros(ts) / F.lit(step)).cast("bigint") * F.lit(step)
+    return text.from_epoch_micros(up)
 
 
 def latest_per_instant(samples: DataFrame, group_cols: list[str], step_seconds: int = STEP_SECONDS) -> DataFrame:
