@@ -8,7 +8,7 @@ results never depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:?\d{2})$"
@@ -69,16 +69,28 @@ def with_iso_utc(df: DataFrame, src: Column, out: str) -> DataFrame:
     offset = f"CASE WHEN {z} = 'Z' THEN 0 WHEN substr({z}, 1, 1) = '-' THEN -{minutes} ELSE {minutes} END"
     df = df.withColumn(f"{tmp}_local", F.expr(local)).withColumn(f"{tmp}_offset", F.expr(offset))
     shifted = epoch_micros(F.col(f"{tmp}_local")) - F.col(f"{tmp}_offset").cast("bigint") * F.lit(60_000_000)
-    return df.withColumn(out, from_epoch_micros(shifted)).drop(tmp, f"{tmp}_local", f"{tmp}_offset")
+    value = F.when(F.col(f"{tmp}_offset") == 0, F.col(f"{tmp}_local")).otherwise(from_epoch_micros(shifted))
+    return df.withColumn(out, value).drop(tmp, f"{tmp}_local", f"{tmp}_offset")
+
+
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UCT", "Etc/UCT", "Zulu"}
+
+
+def _utc_session() -> bool:
+    """Whether the active session reads wall-clock time as UTC (decided when the plan is built)."""
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_NAMES
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, from its wall-clock fields.
+    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, whatever the session time zone.
 
-    Built from the date and the time of day (both zone-free for TIMESTAMP_NTZ),
-    so the result never depends on the session time zone, daylight-saving
-    changes included.
+    In a UTC session a cast to TIMESTAMP is exact and cheapest.  Otherwise the
+    value is built from the date and the time of day, which are zone-free for
+    TIMESTAMP_NTZ, so daylight-saving changes of the session zone do not leak in.
     """
+    if _utc_session():
+        return F.unix_micros(ts.cast("timestamp"))
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
     clock = F.hour(ts).cast("bigint") * F.lit(3_600_000_000) + F.minute(ts).cast("bigint") * F.lit(60_000_000)
     secs = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
@@ -86,7 +98,9 @@ def epoch_micros(ts: Column) -> Column:
 
 
 def from_epoch_micros(us: Column) -> Column:
-    """TIMESTAMP_NTZ for microseconds since 1970-01-01, independent of the session time zone."""
+    """TIMESTAMP_NTZ for microseconds since 1970-01-01, whatever the session time zone."""
+    if _utc_session():
+        return F.timestamp_micros(us).cast("timestamp_ntz")
     day_us = F.lit(86_400_000_000)
     days = F.floor(us / day_us).cast("int")
     rest = us - days.cast("bigint") * day_us
