@@ -67,10 +67,11 @@ def with_iso_utc(df: DataFrame, src: Column, out: str) -> DataFrame:
     z = f"{t}.z"
     minutes = f"(try_cast(substr({z}, 2, 2) AS INT) * 60 + try_cast(substr({z}, 4, 2) AS INT))"
     offset = f"CASE WHEN {z} = 'Z' THEN 0 WHEN substr({z}, 1, 1) = '-' THEN -{minutes} ELSE {minutes} END"
-    df = df.withColumn(f"{tmp}_local", F.expr(local)).withColumn(f"{tmp}_offset", F.expr(offset))
-    shifted = epoch_micros(F.col(f"{tmp}_local")) - F.col(f"{tmp}_offset").cast("bigint") * F.lit(60_000_000)
-    value = F.when(F.col(f"{tmp}_offset") == 0, F.col(f"{tmp}_local")).otherwise(from_epoch_micros(shifted))
-    return df.withColumn(out, value).drop(tmp, f"{tmp}_local", f"{tmp}_offset")
+    local_ts, minutes_off = F.expr(local), F.expr(offset)
+    shifted = epoch_micros(local_ts) - minutes_off.cast("bigint") * F.lit(60_000_000)
+    # 'Z' times need no shift; repeated subexpressions are evaluated once per row
+    value = F.when(minutes_off == 0, local_ts).otherwise(from_epoch_micros(shifted))
+    return df.withColumn(out, value).drop(tmp)
 
 
 _UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UCT", "Etc/UCT", "Zulu"}
