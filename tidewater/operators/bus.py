@@ -101,11 +101,6 @@ def keyed_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def version_order() -> list[Column]:
-    """Order of versions of one reading: modified_utc (null lowest), file_path, line_no."""
-    return [F.col("modified_utc"), F.col("file_path"), F.col("line_no")]
-
-
 def latest_version(rows: DataFrame) -> DataFrame:
     """One row per (tracking_id, gps_update): the most recently modified version.
 

@@ -78,7 +78,7 @@ def decode_container_events(logs: DataFrame) -> DataFrame:
     return text.fence(good.unionByName(bad, allowMissingColumns=True))
 
 
-def qualifies(events: DataFrame | None = None) -> Column:
+def qualifies() -> Column:
     """An event yields a metric point when both memory figures are non-zero numbers."""
     u, r = F.col("memory_utilized"), F.col("memory_reserved")
     return (
@@ -108,18 +108,6 @@ def metric_points(logs: DataFrame) -> DataFrame:
     )
 
 
-def point_dimensions(points: DataFrame) -> DataFrame:
-    """Metric points in the published shape: name, dimension map, unit and value."""
-    return points.select(
-        "namespace", "metric_name",
-        F.create_map(F.lit("ContainerId"), F.col("container_id")).alias("dimensions"),
-        "unit", "value", "ts", "event_time", "event_id",
-    )
-
-
-# ---------------------------------------------------------------- queries
-
-
 def _logs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "container_logs")
 
