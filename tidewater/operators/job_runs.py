@@ -340,3 +340,36 @@ WITH ev AS (
 s AS (SELECT *, sum(d) OVER (PARTITION BY job_name ORDER BY t, o, run_id ROWS UNBOUNDED PRECEDING) AS open_runs FROM ev)
 SELECT run_id, job_name, t AS started_on, open_runs::BIGINT AS open_runs FROM s WHERE d = 1 AND open_runs > 1
 """
+
+
+def batch_makespans(runs: DataFrame) -> DataFrame:
+    """Per server and launch batch: first start, last end and the span between them.
+
+    The end is null while any run of the batch on that server is unfinished.
+    One aggregation with map-side combine, grouped by (server, batch).
+    """
+    unfinished = F.count_if(F.col("completed_on").isNull())
+    out = runs.groupBy("server", "batch_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_distinct("database_name", "table_name").alias("tasks"),
+        F.min("started_on").alias("first_start"),
+        F.when(unfinished == 0, F.max("completed_on")).alias("last_end"),
+    )
+    return out.withColumn(
+        "makespan_seconds", text.seconds_between(F.col("first_start"), F.col("last_end"))
+    )
+
+
+def server_batch_makespan(spark: SparkSession, root: str) -> DataFrame:
+    """How long each launch batch kept each source server busy, to find slow servers."""
+    return batch_makespans(_runs(spark, root))
+
+
+SERVER_BATCH_MAKESPAN_SQL = """
+SELECT server, batch_id, count(*)::BIGINT AS runs, count(DISTINCT (database_name, table_name))::BIGINT AS tasks,
+       min(started_on) AS first_start,
+       CASE WHEN count(*) FILTER (WHERE completed_on IS NULL) = 0 THEN max(completed_on) END AS last_end,
+       CASE WHEN count(*) FILTER (WHERE completed_on IS NULL) = 0
+            THEN epoch_us(max(completed_on) - min(started_on)) / 1e6 END AS makespan_seconds
+FROM job_runs GROUP BY server, batch_id
+"""
