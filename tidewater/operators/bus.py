@@ -234,8 +234,10 @@ def bus_latest_versions(spark: SparkSession, root: str) -> DataFrame:
 def hot_vehicle_share(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     """Vehicles producing more than ``min_share`` of all valid readings (skew planning)."""
     rows = valid_rows(_lines(spark, root)).where(F.col("tracking_id").isNotNull())
-    per = rows.groupBy("tracking_id").agg(F.count(F.lit(1)).alias("readings"))
-    total = rows.select(F.count(F.lit(1))).scalar()
+    # one row per vehicle, checkpointed so the total and the shares both read it
+    # and the lines are parsed once
+    per = cut_lineage(rows.groupBy("tracking_id").agg(F.count(F.lit(1)).alias("readings")))
+    total = per.select(F.sum("readings")).scalar()
     out = per.withColumn("share", F.col("readings") / total)
     return out.where(F.col("share") > F.lit(min_share)).select("tracking_id", "readings", "share")
 
