@@ -177,14 +177,17 @@ def merge_into(
     spark = batch.sparkSession
     batch = batch.withColumn(BUCKET_COL, key_bucket(key, buckets))
     cols = [c for c in batch.columns]
-    if path_exists(spark, target):
+    exists = path_exists(spark, target)
+    if exists:
         touched = batch.select(BUCKET_COL).distinct()
         old = spark.read.parquet(target).join(F.broadcast(touched), BUCKET_COL, "left_semi")
         both = old.select(*cols).unionByName(batch.select(*cols))
     else:
         both = batch
     merged = resolve(both.drop(BUCKET_COL)).withColumn(BUCKET_COL, key_bucket(key, buckets))
-    merged = cut_lineage(merged)
+    if exists:
+        # the write replaces files this plan reads; materialise it first
+        merged = cut_lineage(merged)
     # one writer per bucket: files per merge grow with the buckets touched, not
     # with buckets x shuffle partitions
     (
