@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.llm.scratch import Scratch
 from tidewater.llm.words import mix, text_bytes, text_pieces, word_hashes
 from tidewater.session import read_table
 
@@ -116,11 +117,13 @@ def train_classifier(docs: DataFrame, labels: DataFrame, label: str = "quality",
         T.StructField("rows", T.BinaryType()), T.StructField("shares", T.BinaryType()),
     ])
     chosen = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", "_label")
-    counted = sorted(chosen.mapInArrow(count, schema).collect())
+    counted = Scratch(docs.sparkSession, "quality").save(chosen.mapInArrow(count, schema), "features")
+    # one partition at a time, so that the sample is in the driver's memory once
+    rows = sorted((r.doc_id, r.label, r.rows, r.shares) for r in counted.toLocalIterator(prefetchPartitions=True))
     model = SubwordClassifier()
-    if counted:
-        features = [(np.frombuffer(r.rows, "<i4"), np.frombuffer(r.shares, "<f4")) for r in counted]
-        model.train(features, np.array([r.label for r in counted]))
+    if rows:
+        features = [(np.frombuffer(keys, "<i4"), np.frombuffer(shares, "<f4")) for _, _, keys, shares in rows]
+        model.train(features, np.array([label for _, label, _, _ in rows]))
     return model
 
 
