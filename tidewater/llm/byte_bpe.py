@@ -12,7 +12,7 @@ import base64
 import hashlib
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,25 +21,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidewater.llm.pretokens import pretoken_starts
-from tidewater.llm.words import text_pieces
+from tidewater.llm.words import span_hashes, text_pieces
 from tidewater.session import read_table
 
 #: Distinct pre-tokens a worker remembers before it starts afresh.
 CACHE_WORDS = 1_000_000
 
 
-def split_texts(texts: list[str]) -> Iterator[list[str]]:
-    """The pre-tokens of each text."""
+def encode_by_words(texts: list[str], ids_of: Callable[[list[str]], list[bytes]], dtype: np.dtype) -> list[np.ndarray]:
+    """Ids of each text, put together from those of its pre-tokens.
+
+    ``ids_of`` gets the distinct pre-tokens of all texts and returns the packed ids of each.
+    Pre-tokens are told apart by a 64-bit hash from one prefix sum over the code points.
+    """
     joined = "".join(texts)
     bounds = np.zeros(len(texts) + 1, np.int64)
     np.cumsum([len(t) for t in texts], out=bounds[1:])
     points = np.frombuffer(joined.encode("utf-32-le"), np.int32)
     starts = pretoken_starts(points, bounds[:-1])
-    parts = np.searchsorted(starts, bounds).tolist()
-    cuts = [*starts.tolist(), len(joined)]
-    words = [joined[a:b] for a, b in zip(cuts, cuts[1:])]
-    for a, b in zip(parts, parts[1:]):
-        yield words[a:b]
+    ends = np.append(starts[1:], len(joined))[: len(starts)]
+    _, first, which = np.unique(span_hashes(points, starts, ends), return_index=True, return_inverse=True)
+    packed = ids_of([joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+
+    table = np.frombuffer(b"".join(packed), dtype)
+    sizes = np.array([len(x) for x in packed], np.int64) // dtype.itemsize
+    lengths = sizes[which]
+    places = np.zeros(len(which) + 1, np.int64)
+    np.cumsum(lengths, out=places[1:])
+    ids = table[np.repeat((np.cumsum(sizes) - sizes)[which] - places[:-1], lengths) + np.arange(places[-1])]
+    return np.split(ids, places[np.searchsorted(starts, bounds[1:-1])]) if texts else []
 
 
 class WordCache(dict):
@@ -97,7 +107,7 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        return [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), "<u4") for words in split_texts(texts)]
+        return encode_by_words(texts, lambda words: list(map(self.cache.__getitem__, words)), np.dtype("<u4"))
 
     def token_offsets(self, ids: np.ndarray) -> np.ndarray:
         """Where each token begins in the encoded text's bytes, and the length of those at the end."""

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewater.llm.byte_bpe import CACHE_WORDS, split_texts
+from tidewater.llm.byte_bpe import CACHE_WORDS, encode_by_words
 from tidewater.llm.scratch import Scratch
 from tidewater.llm.words import text_pieces
 from tidewater.session import read_table
@@ -53,23 +53,42 @@ class CachedTokenizer:
         )
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0] if self.by_word else None
         self.known: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
         done = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in done]
 
+    def _words(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of pre-tokens other than blanks, encoded as the lines of one text.
+
+        No such pre-token holds a line break, so the ids of the breaks tell them apart.
+        """
+        ids = self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids
+        packed = np.array(ids, self.dtype)
+        breaks = np.flatnonzero(packed == self.line_break).tolist()
+        for a, b in zip([-1, *breaks], [*breaks, len(packed)]):
+            yield packed[a + 1 : b].tobytes()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, without special tokens around them."""
         whole = [i for i, t in enumerate(texts) if not self.by_word or any(s in t for s in self.special)]
         apart = dict(zip(whole, self._library([texts[i] for i in whole])))
-        split = list(split_texts(["" if i in apart else t for i, t in enumerate(texts)]))
+        rest = encode_by_words(["" if i in apart else t for i, t in enumerate(texts)], self._remembered, self.dtype)
+        return [np.frombuffer(apart[i], self.dtype) if i in apart else ids for i, ids in enumerate(rest)]
+
+    def _remembered(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct pre-tokens, after learning those not met before."""
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        if missing := list({w for words in split for w in words if w not in self.known}):
-            self.known.update(zip(missing, self._library(missing)))
-        get = self.known.__getitem__
-        return [np.frombuffer(apart[i] if i in apart else b"".join(map(get, words)), self.dtype) for i, words in enumerate(split)]
+        found = list(map(self.known.get, words))
+        missing = [w for w, ids in zip(words, found) if ids is None]
+        blanks = [w for w in missing if w.isspace()]
+        self.known.update(zip(blanks, self._library(blanks)))
+        if visible := [w for w in missing if not w.isspace()]:
+            self.known.update(zip(visible, self._words(visible)))
+        return [self.known[w] if ids is None else ids for w, ids in zip(words, found)]
 
 
 @lru_cache(maxsize=2)

@@ -82,6 +82,16 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray, fold_case: bool) -> tuple[
     return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
 
 
+def span_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of code points."""
+    up, down = _base_powers(len(points) + 1)
+    sums = np.zeros(len(points) + 1, np.uint64)
+    # code points spread over 64 bits; the odd factor keeps different ones different
+    values = (points.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
+    np.cumsum((values ^ (values >> np.uint64(31))) * up[: len(points)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``width`` words of one text.
 
