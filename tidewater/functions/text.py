@@ -125,8 +125,13 @@ def floor_ntz(ts: Column, seconds: int) -> Column:
 
 
 def is_json_object(c: Column) -> Column:
-    """True when the text is a JSON object; false for arrays, scalars, broken text or null."""
-    return F.json_object_keys(c).isNotNull()
+    """True when the whole text is one JSON object; false for anything else, null included.
+
+    The text is read as the only element of an array, so that text after the object, a missing end
+    or single-quoted names make it invalid.
+    """
+    whole = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(c.rlike(r"^\s*\{") & (F.size(whole) == 1) & F.get(whole, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def ntz_seconds(c: Column) -> Column:

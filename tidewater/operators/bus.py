@@ -18,7 +18,7 @@ from tidewater.functions import text
 from tidewater.operators import sequence
 from tidewater.sources.table_def import ColumnDef, TableDef, type_fields, typed_projection
 from tidewater.sources.table_def import constraint_violations as table_constraints
-from tidewater.session import cut_lineage, read_table, spread
+from tidewater.session import cut_lineage, read_table
 
 #: Declaration of table tbl_Bus: columns in file order with declared type,
 #: nullability, key flag, date format and fractional scale.
@@ -69,7 +69,7 @@ def raw_fields(lines: DataFrame, n: int = 8) -> DataFrame:
 def _typed_projection(lines: DataFrame) -> DataFrame:
     """Split every non-header line and type its fields (keeping text and values)."""
     parts = F.split(F.regexp_replace(F.col("line"), rf"^{BOM}", ""), ",", -1)
-    df = spread(lines.where(~is_header(F.col("line")))).select(
+    df = lines.where(~is_header(F.col("line"))).select(
         "file_path", "line_no", "line", parts.alias("_parts")
     )
     return typed_projection(df, BUS_TABLE, "_parts", ["file_path", "line_no", "line"])
@@ -83,7 +83,7 @@ def typed_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     null.  Rejected rows carry null typed columns.  Header lines give no row.
     """
     parts = F.split(F.regexp_replace(F.col("line"), rf"^{BOM}", ""), ",", -1)
-    df = spread(lines.where(~is_header(F.col("line")))).select(
+    df = lines.where(~is_header(F.col("line"))).select(
         "file_path", "line_no", "line", parts.alias("_parts")
     )
     return type_fields(df, BUS_TABLE, "_parts", ["file_path", "line_no"], ["line"] if keep_line else [])
@@ -267,7 +267,7 @@ def latest_vehicle_reading(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_battery_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per vehicle and day: readings, battery min/avg/max and the charging share."""
+    """Per vehicle and day: readings, battery min/avg/max and the charging share (null without any indicator)."""
     rows = bus_latest_versions(spark, root)
     ind = F.col("battery_charging_ind")
     return rows.groupBy("tracking_id", F.to_date("gps_update").alias("day")).agg(
@@ -275,7 +275,7 @@ def daily_battery_summary(spark: SparkSession, root: str) -> DataFrame:
         F.min("traction_battery").alias("min_battery"),
         F.avg(F.col("traction_battery").cast("double")).alias("avg_battery"),
         F.max("traction_battery").alias("max_battery"),
-        (F.count_if(ind) / F.count(ind)).alias("charging_share"),
+        F.try_divide(F.count_if(ind), F.count(ind)).alias("charging_share"),
     )
 
 
@@ -341,6 +341,8 @@ def append_rows(df: DataFrame, rows: Sequence[tuple]) -> DataFrame:
     The literals become a JVM-side inline table (no Python workers), cast field by
     field to the target types, so the union keeps ``df``'s schema exactly.
     """
+    if not rows:
+        return df
     fields = df.schema.fields
     structs = [
         F.struct(*[F.lit(None if v is None else str(v)).cast("string").alias(f"_c{i}") for i, v in enumerate(r)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import text
 from tidewater.operators import sequence
-from tidewater.session import cut_lineage, read_table, spread
+from tidewater.session import cut_lineage, read_table
 
 #: Constant fields of every emitted metric point.
 NAMESPACE = "MyCustomNamespace"
@@ -35,7 +35,7 @@ def decode_container_events(logs: DataFrame) -> DataFrame:
     object: compressed payloads included) or 'bad_message' (the event's message is
     not a JSON object).  Repeated deliveries give repeated rows.
     """
-    el = spread(logs).select("ts", F.posexplode("awslogs.data").alias("element_no", "data"))
+    el = logs.select("ts", F.posexplode("awslogs.data").alias("element_no", "data"))
     raw = F.try_to_binary(F.col("data"), F.lit("base64"))
     doc = raw.cast("string")
     el = el.select(

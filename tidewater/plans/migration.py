@@ -29,7 +29,7 @@ def end_to_end_migration_run(spark: SparkSession, root: str, jdbc_url: str | Non
             rows = fn()
             results.append((name, "succeeded", int(rows), round(time.time() - t0, 3), None))
         except Exception as exc:  # the outcome table records the failure
-            results.append((name, "failed", None, round(time.time() - t0, 3), traceback.format_exc()[-2000:]))
+            results.append((name, "failed", None, round(time.time() - t0, 3), traceback.format_exc()))
 
     frames_src = read_table(spark, root, "can_frames")
 
@@ -53,7 +53,7 @@ def end_to_end_migration_run(spark: SparkSession, root: str, jdbc_url: str | Non
 
     def db_export():
         url = jdbc_url or f"jdbc:derby:memory:{work.rsplit('/', 1)[-1]};create=true"
-        sinks.jdbc_execute(spark, url, [loads.bus_table_ddl("TBL_BUS")])
+        sinks.jdbc_create_table(spark, url, "TBL_BUS", loads.bus_table_ddl("TBL_BUS"))
         loads.export_typed_csv(read_table(spark, root, "bus_csv"), url, "TBL_BUS", f"{work}/db_quarantine")
         return sinks.jdbc_read(spark, url, "TBL_BUS").count()
 

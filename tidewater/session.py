@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,11 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` below the shared folder."""
-    path = f"{shared_dir(spark)}/tidewater/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """Path of a new folder for one run of ``job`` below the shared folder; its first writer creates it."""
+    return f"{shared_dir(spark)}/tidewater/{job}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -52,26 +48,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy parsing, when the scan is too narrow.
-
-    A scan of a few large row groups gives fewer tasks than the cluster has
-    cores, and text parsing then runs on a handful of them.  Only then are rows
-    dealt round-robin; a large input already has enough splits and no shuffle is
-    added.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 #: Session settings these jobs are designed for on a large cluster: adaptive
 #: execution (coalesces small shuffle partitions, splits skewed join partitions,
 #: switches to broadcast only below the size threshold), RocksDB state for the
-#: streaming jobs' keyed state, and micro-second timestamps in Parquet so row-group
+#: streaming jobs' keyed state, scan splits small enough that parsing text keeps every core busy, and micro-second timestamps in Parquet so row-group
 #: statistics stay usable.  ``spark.sql.shuffle.partitions`` should be sized so
 #: a partition is a few hundred megabytes at the data's scale.
 SCALE_CONF = {
@@ -79,6 +59,7 @@ SCALE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -59,17 +59,15 @@ def write_parquet(
     return path
 
 
-def rows_per_file(df: DataFrame, max_file_kb: int, sample_rows: int = 10000) -> int:
+def rows_per_file(df: DataFrame, max_file_kb: int) -> int:
     """Rows per output file that keep a file under ``max_file_kb``.
 
-    Spark caps files by rows, not bytes, so the cap is derived from the mean
-    text size of a bounded sample of rows (the first ``sample_rows``); Parquet
-    with compression is smaller than that text, so files stay below the cap.
+    Spark caps files by rows, not bytes, so the cap follows from the largest row, as
+    text with its null fields; Parquet with compression is smaller than that text.
     """
-    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    mean = df.limit(sample_rows).select(F.avg(size)).first()[0]
-    per_row = max(float(mean or 1.0), 1.0)
-    return max(int(max_file_kb * 1024 / per_row), 1)
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}))
+    largest = df.agg(F.max(size)).first()[0]
+    return max(max_file_kb * 1024 // max(largest or 1, 1), 1)
 
 
 def write_landing(
@@ -222,6 +220,18 @@ def jdbc_execute(spark: SparkSession, url: str, statements: Sequence[str], props
         conn.close()
 
 
+def jdbc_create_table(spark: SparkSession, url: str, table: str, ddl: str) -> None:
+    """Run ``ddl`` unless the database already has ``table``."""
+    jvm = spark.sparkContext._jvm
+    conn = jvm.java.sql.DriverManager.getConnection(url)
+    try:
+        exists = conn.getMetaData().getTables(None, None, table, None).next()
+    finally:
+        conn.close()
+    if not exists:
+        jdbc_execute(spark, url, [ddl])
+
+
 def jdbc_full_load(
     df: DataFrame,
     url: str,
@@ -235,10 +245,10 @@ def jdbc_full_load(
     Uses truncate-and-insert, so declared types, NOT NULL columns and the primary
     key survive.  Rerunning after a failure reaches the same final rows.  At most
     ``max_connections`` tasks write at once, so a large cluster does not flood the
-    database with connections.
+    database with connections; the shuffle before them leaves the query itself as wide as it is.
     """
     (
-        df.write.format("jdbc")
+        df.repartition(max_connections).write.format("jdbc")
         .mode("overwrite")
         .option("url", url)
         .option("dbtable", table)
