@@ -147,7 +147,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     # equal sets have equal bands, so the first document stands for all of them
     distinct = scratch.save(grouped.agg(F.min(F.struct("doc_id", "bands")).alias("s")).select("set_hash", "s.*"), "distinct")
     pairs = scratch.save(candidate_stars(distinct), "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     involved = scratch.save(involved, "involved")
     texts = rows_that_may_match(docs.select("doc_id", "text"), involved, "doc_id").join(involved, "doc_id", "left_semi")
     sets = scratch.save(shingle_sets(texts, width).dropDuplicates(["doc_id"]), "sets")
