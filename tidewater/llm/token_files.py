@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 from tidewater.llm.byte_bpe import CACHE_WORDS, encode_by_words
 from tidewater.llm.scratch import Scratch
-from tidewater.llm.words import text_pieces
+from tidewater.llm.words import PIECE_BYTES, text_pieces
 from tidewater.session import read_table
 
 #: Sequences in one record batch.
@@ -54,7 +54,9 @@ class CachedTokenizer:
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0] if self.by_word else None
+        # words of the last stretch of texts and of the one before it
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
         done = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -67,9 +69,10 @@ class CachedTokenizer:
         """
         ids = self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids
         packed = np.array(ids, self.dtype)
-        breaks = np.flatnonzero(packed == self.line_break).tolist()
-        for a, b in zip([-1, *breaks], [*breaks, len(packed)]):
-            yield packed[a + 1 : b].tobytes()
+        size, data = self.dtype.itemsize, packed.tobytes()
+        breaks = np.flatnonzero(packed == self.line_break) * size
+        for a, b in zip([0, *(breaks + size).tolist()], [*breaks.tolist(), len(data)]):
+            yield data[a:b]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, without special tokens around them."""
@@ -80,15 +83,21 @@ class CachedTokenizer:
 
     def _remembered(self, words: list[str]) -> list[bytes]:
         """Ids of distinct pre-tokens, after learning those not met before."""
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
+        if len(self.known) > CACHE_WORDS // 2:
+            self.older, self.known = self.known, {}
         found = list(map(self.known.get, words))
-        missing = [w for w, ids in zip(words, found) if ids is None]
-        blanks = [w for w in missing if w.isspace()]
-        self.known.update(zip(blanks, self._library(blanks)))
-        if visible := [w for w in missing if not w.isspace()]:
-            self.known.update(zip(visible, self._words(visible)))
-        return [self.known[w] if ids is None else ids for w, ids in zip(words, found)]
+        lost = [i for i, ids in enumerate(found) if ids is None]
+        new: list[int] = []
+        for i in lost:
+            if (ids := self.older.get(words[i])) is None:
+                new.append(i)
+            else:
+                found[i] = self.known[words[i]] = ids
+        for blank, learn in ((True, self._library), (False, self._words)):
+            if here := [i for i in new if words[i].isspace() == blank]:
+                for i, ids in zip(here, learn([words[i] for i in here])):
+                    found[i] = self.known[words[i]] = ids
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -149,12 +158,12 @@ class SequenceWriter:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, length: int = 2048, file_bytes: int = 64 << 20
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, length: int = 2048, file_docs: int = 20_000
 ) -> DataFrame:
     """Encode ``docs`` into Arrow files below ``folder``, which every executor must reach.
 
     Returns the manifest: ``file``, ``first`` (ids in all files before it) and ``n_ids``.  A file
-    covers a range of doc_ids with about ``file_bytes`` of text.  Documents with a null doc_id come
+    covers a range of about ``file_docs`` doc_ids.  Documents with a null doc_id come
     first, and a null text gives just the end id.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -170,7 +179,7 @@ def write_token_files(
         with store.open_output_stream(partial) as sink:
             out = SequenceWriter(sink, length, tokenizer.dtype)
             for batch in batches:
-                for piece in text_pieces(batch):
+                for piece in text_pieces(batch, limit=PIECE_BYTES * 2):
                     texts = [t or "" for t in piece["text"].to_pylist()]
                     for doc_id, ids in zip(piece["doc_id"].to_pylist(), tokenizer.encode(texts)):
                         out.add(doc_id, np.concatenate([ids, end]))
@@ -178,8 +187,7 @@ def write_token_files(
         store.move(partial, f"{root}/{name}")
         yield pa.RecordBatch.from_pydict({"file": [name], "n_ids": [n]})
 
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = docs.select("doc_id", "text").repartitionByRange(size // file_bytes + 1, "doc_id")
+    ranges = docs.select("doc_id", "text").repartitionByRange(docs.count() // file_docs + 1, "doc_id")
     files = ranges.sortWithinPartitions("doc_id").mapInArrow(write, "file string, n_ids bigint")
     manifest = Scratch(docs.sparkSession, "token-files").save(files, "manifest")
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
