@@ -14,6 +14,7 @@ operations.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,14 @@ def text_features(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate(rows), np.concatenate(owners)
 
 
+@dataclass
+class FeatureWeights:
+    """Log-odds of class 1 against 0: one number for each feature, and a constant."""
+
+    weights: np.ndarray
+    constant: float
+
+
 class SubwordClassifier:
     """Feature vectors and a softmax layer for the classes 0 and 1."""
 
@@ -83,15 +92,17 @@ class SubwordClassifier:
                 # a step along the average's gradient: rare features move as far as their share says
                 self.vectors[rows] -= (speed * len(rows) ** 0.5) * shares[:, None] * back
 
-    def folded(self) -> tuple[np.ndarray, float]:
-        """Log-odds of class 1 against 0: one number per feature, and the constant."""
-        return self.vectors @ (self.layer[:, 1] - self.layer[:, 0]), float(self.bias[1] - self.bias[0])
+    def folded(self) -> FeatureWeights:
+        """The layer folded into the vectors."""
+        weights = self.vectors @ (self.layer[:, 1] - self.layer[:, 0])
+        return FeatureWeights(weights.astype(np.float32), float(self.bias[1] - self.bias[0]))
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 8_000) -> SubwordClassifier:
+def train_classifier(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 8_000) -> FeatureWeights:
     """Train on at most ``sample`` labelled documents, those with the smallest hashed doc_id.
 
-    Only counts per feature reach the driver, about ten kilobytes for each document of that sample.
+    One task trains on the features of that sample, about fifteen kilobytes for each document, and
+    only the weights reach the driver.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("_label"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -117,23 +128,27 @@ def train_classifier(docs: DataFrame, labels: DataFrame, label: str = "quality",
         T.StructField("rows", T.BinaryType()), T.StructField("shares", T.BinaryType()),
     ])
     chosen = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", "_label")
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))]
+        rows.sort(key=lambda row: (str(row[0]), row[1:]))
+        model = SubwordClassifier()
+        if rows:
+            features = [(np.frombuffer(keys, "<i4"), np.frombuffer(shares, "<f4")) for _, _, keys, shares in rows]
+            model.train(features, np.array([label for _, label, _, _ in rows]))
+        made = model.folded()
+        yield pa.RecordBatch.from_pydict({"weights": [made.weights.tobytes()], "constant": [made.constant]})
+
     counted = Scratch(docs.sparkSession, "quality").save(chosen.mapInArrow(count, schema), "features")
-    # one partition at a time, so that the sample is in the driver's memory once
-    rows = sorted((r.doc_id, r.label, r.rows, r.shares) for r in counted.toLocalIterator(prefetchPartitions=True))
-    model = SubwordClassifier()
-    if rows:
-        features = [(np.frombuffer(keys, "<i4"), np.frombuffer(shares, "<f4")) for _, _, keys, shares in rows]
-        model.train(features, np.array([label for _, label, _, _ in rows]))
-    return model
+    made = counted.repartition(1).mapInArrow(fit, "weights binary, constant double").first()
+    return FeatureWeights(np.frombuffer(made.weights, np.float32), made.constant)
 
 
-def _scored(docs: DataFrame, model: SubwordClassifier, columns: list[str], least: float | None) -> DataFrame:
+def _scored(docs: DataFrame, model: FeatureWeights, columns: list[str], least: float | None) -> DataFrame:
     """``columns`` of the rows with their ``score``, or without it those that reach ``least``."""
-    table, constant = model.folded()
-    shipped = docs.sparkSession.sparkContext.broadcast((table.astype(np.float32), constant))
+    shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shipped.value
+        weights, bias = shipped.value.weights, shipped.value.constant
         for batch in batches:
             for piece in text_pieces(batch):
                 rows, owners = text_features(*text_bytes(piece["text"]))
@@ -151,7 +166,7 @@ def _scored(docs: DataFrame, model: SubwordClassifier, columns: list[str], least
     return docs.select(columns if least is not None else [*columns, "text"]).mapInArrow(run, schema)
 
 
-def score_quality(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
+def score_quality(docs: DataFrame, model: FeatureWeights) -> DataFrame:
     """Probability that each document is of class 1, from its whole text alone.
 
     Returns ``doc_id`` and ``score``, one row per input row.  A null or empty text gets what the
@@ -160,7 +175,7 @@ def score_quality(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     return _scored(docs, model, ["doc_id"], None)
 
 
-def keep_good(docs: DataFrame, model: SubwordClassifier, least: float) -> DataFrame:
+def keep_good(docs: DataFrame, model: FeatureWeights, least: float) -> DataFrame:
     """The documents whose score is ``least`` or more, with all their columns."""
     return _scored(docs, model, docs.columns, least)
 
