@@ -24,7 +24,7 @@ from tidewater.llm.pretokens import pretoken_starts
 from tidewater.llm.words import span_hashes, text_pieces
 from tidewater.session import read_table
 
-#: Distinct pre-tokens a worker remembers before it starts afresh.
+#: About twice the distinct pre-tokens that a worker remembers before it starts afresh.
 CACHE_WORDS = 1_000_000
 
 
@@ -60,7 +60,7 @@ class WordCache(dict):
         self.ranks = ranks
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHE_WORDS:
+        if len(self) >= CACHE_WORDS // 2:
             self.clear()
         ids = self[word] = np.array(merge_pairs(word.encode(), self.ranks), "<u4").tobytes()
         return ids

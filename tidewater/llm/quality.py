@@ -72,11 +72,15 @@ class SubwordClassifier:
         self.layer = np.zeros((size, 2), np.float32)
         self.bias = np.zeros(2, np.float32)
 
-    def train(self, features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 6, rate: float = 0.5) -> None:
-        """One gradient step per document and epoch; ``features`` are distinct rows and their shares."""
+    def train(self, features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: int = 48_000, rate: float = 0.5) -> None:
+        """Take ``steps`` gradient steps, one document each, in as many rounds as that needs.
+
+        ``features`` holds the distinct table rows of each document and their shares.
+        """
         rng = np.random.default_rng(2)
-        total, step = epochs * len(labels), 0
-        for _ in range(epochs):
+        rounds = -(-steps // len(labels))
+        total, step = rounds * len(labels), 0
+        for _ in range(rounds):
             for i in rng.permutation(len(labels)):
                 rows, shares = features[i]
                 speed = rate * (1 - step / total)
