@@ -43,7 +43,7 @@ def test_container_points_and_rejects(spark):
     assert reasons.count("bad_base64") == 1
     assert reasons.count("bad_payload") == 1
     assert reasons.count("bad_message") == 2
-    pts = {r["event_id"]: r for r in containers.metric_points(logs).collect()}
+    pts = {r["event_id"]: r for r in containers.metric_points(containers.decode_container_events(logs)).collect()}
     assert set(pts) == {"e1", "e2", "e7", "e9"}
     assert pts["e1"]["value"] == 50.0
     assert pts["e2"]["value"] == 150.0

@@ -19,7 +19,8 @@ NAMESPACE = "MyCustomNamespace"
 METRIC_NAME = "MemoryUtilizationPercentage"
 UNIT = "Percent"
 
-PAYLOAD_SCHEMA = "logEvents array<struct<id string, timestamp bigint, message string>>"
+EVENT_TYPE = "struct<id: string, timestamp: bigint, message: string>"
+PAYLOAD_SCHEMA = f"logEvents array<{EVENT_TYPE}>"
 MESSAGE_SCHEMA = (
     "Type string, ContainerId string, ClusterName string, "
     "MemoryUtilized double, MemoryReserved double"
@@ -45,17 +46,18 @@ def decode_container_events(logs: DataFrame) -> DataFrame:
         F.when(raw.isNotNull(), text.is_json_object(doc)).alias("_obj"),
         F.from_json(doc, PAYLOAD_SCHEMA).alias("_p"),
     )
-    bad = el.where(~F.coalesce(F.col("_obj"), F.lit(False))).select(
+    # a bad element passes through the explode as one null event that carries its reason
+    rejected = ~F.coalesce(F.col("_obj"), F.lit(False))
+    events = F.col("_p.logEvents")
+    ev = el.select(
         "ts", "element_no",
-        F.when(F.col("_bad64"), F.lit("bad_base64")).otherwise(F.lit("bad_payload")).alias("reject_reason"),
-    )
-    ev = el.where(F.col("_obj")).select(
-        "ts", "element_no", F.explode("_p.logEvents").alias("e")
+        F.when(F.col("_bad64"), F.lit("bad_base64")).when(rejected, F.lit("bad_payload")).alias("_reason"),
+        F.explode(F.when(rejected, F.array(F.lit(None).cast(EVENT_TYPE))).otherwise(events)).alias("e"),
     )
     msg = F.col("e.message")
     m = F.from_json(msg, MESSAGE_SCHEMA, _STRICT_NUMBERS)
     ev = ev.select(
-        "ts", "element_no",
+        "ts", "element_no", "_reason",
         F.col("e.id").alias("event_id"),
         text.epoch_millis(F.col("e.timestamp")).alias("event_time"),
         text.is_json_object(msg).alias("_mobj"),
@@ -66,16 +68,15 @@ def decode_container_events(logs: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return F.when(ok, F.col(f"_m.{name}"))
 
-    good = ev.select(
+    return text.fence(ev.select(
         "ts", "element_no", "event_id", "event_time",
         field("ContainerId").alias("container_id"),
         field("Type").alias("type"),
         field("ClusterName").alias("cluster_name"),
         field("MemoryUtilized").alias("memory_utilized"),
         field("MemoryReserved").alias("memory_reserved"),
-        F.when(~ok, F.lit("bad_message")).alias("reject_reason"),
-    )
-    return text.fence(good.unionByName(bad, allowMissingColumns=True))
+        F.coalesce("_reason", F.when(~ok, F.lit("bad_message"))).alias("reject_reason"),
+    ))
 
 
 def qualifies() -> Column:
@@ -87,10 +88,9 @@ def qualifies() -> Column:
     )
 
 
-def metric_points(logs: DataFrame) -> DataFrame:
-    """One memory-utilization point per event id (earliest delivery), as a metric row."""
-    ev = decode_container_events(logs).where(qualifies())
-    first = ev.groupBy("event_id").agg(
+def metric_points(events: DataFrame) -> DataFrame:
+    """One memory-utilization point per event id (earliest delivery) of decoded events, as a metric row."""
+    first = events.where(qualifies()).groupBy("event_id").agg(
         F.min(
             F.struct("ts", "element_no", "event_time", "container_id", "memory_utilized", "memory_reserved")
         ).alias("f")
@@ -122,7 +122,7 @@ def decoded_container_events(spark: SparkSession, root: str) -> DataFrame:
 
 def container_points(spark: SparkSession, root: str) -> DataFrame:
     """Memory-utilization metric points, one per event id."""
-    return metric_points(_logs(spark, root))
+    return metric_points(decode_container_events(_logs(spark, root)))
 
 
 def _with_container(spark: SparkSession, root: str) -> DataFrame:

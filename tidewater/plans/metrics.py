@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import containers
-from tidewater.session import read_table, run_dir
+from tidewater.session import cut_lineage, read_table, run_dir
 from tidewater.sources import sinks
 
 
 def publish_points(logs: DataFrame, metrics: str, rejects: str) -> None:
     """Append new metric points (by event id) to ``metrics`` and write rejects aside."""
-    ev = containers.decode_container_events(logs)
+    # decoded once, for the rejects and for the points
+    ev = cut_lineage(containers.decode_container_events(logs).where(
+        F.col("reject_reason").isNotNull() | containers.qualifies()
+    ))
     ev.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(rejects)
-    points = containers.metric_points(logs).withColumn(
+    points = containers.metric_points(ev).withColumn(
         "dimensions", F.create_map(F.lit("ContainerId"), F.col("container_id"))
     )
     sinks.append_new(points, metrics, ["event_id"])

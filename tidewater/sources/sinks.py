@@ -5,19 +5,20 @@ retry, or a rerun of the whole job, leaves the same data behind:
 
 * outbox appends insert only keys not yet present (``left_anti`` join);
 * snapshots go to a new ``version=N`` folder, never over the data being read;
-* keyed merges rewrite only the hash buckets a batch touches, through dynamic
-  partition overwrite, after cutting lineage with a reliable checkpoint;
+* keyed merges write the hash buckets a batch touches to new folders, which one
+  small file written last makes visible;
 * JDBC full loads truncate and reload a table whose DDL was created up front.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-
-from tidewater.session import cut_lineage
+from pyspark.sql import types as T
 
 BUCKET_COL = "_bucket"
 
@@ -151,10 +152,27 @@ def read_current(spark: SparkSession, base: str, schema: str | None = None) -> D
 
 
 def key_bucket(key: Sequence[str], buckets: int) -> Column:
-    """Hash bucket of a key; the merge target is partitioned on it."""
+    """Hash bucket of a key; a merge target keeps one folder of rows for each."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
+def _merge_state(spark: SparkSession, target: str) -> Row | None:
+    """The newest committed state of a merge target: bucket count, schema and folder of each bucket."""
+    state = read_current(spark, f"{target}/state")
+    return None if state is None else state.first()
+
+
+def merge_table_exists(spark: SparkSession, target: str) -> bool:
+    """Whether a merge into ``target`` has ever been completed."""
+    return current_version(spark, f"{target}/state") is not None
+
+
+def _read_buckets(spark: SparkSession, target: str, state: Row, buckets: Iterable[int]) -> DataFrame:
+    schema = T.StructType.fromJson(json.loads(state["schema"]))
+    paths = [f"{target}/{state['folders'][b]}" for b in buckets]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def merge_into(
     target: str,
     batch: DataFrame,
@@ -162,43 +180,65 @@ def merge_into(
     resolve: Callable[[DataFrame], DataFrame],
     buckets: int = 64,
 ) -> None:
-    """Merge ``batch`` into the Parquet table at ``target`` in place.
-
-    ``resolve`` reduces a frame holding old and new rows to the surviving row
-    per key.  Only the hash buckets the batch touches are read and rewritten
-    (dynamic partition overwrite), so a small batch costs little against a large
-    table.  Size ``buckets`` so that one bucket is a comfortable task (around a
-    gigabyte): the merge rewrites whole buckets.  The merged buckets are
-    checkpointed to the shared folder first, so the write never reads the files
-    it replaces.
+    """Merge ``batch`` into the keyed Parquet table at ``target``.
+
+    ``resolve`` reduces a frame holding old and new rows to the surviving rows of
+    each key.  Only the hash buckets the batch touches are read and rewritten, so a
+    small batch costs little against a large table.  They go to a new folder, and
+    one small state file written last makes them visible: a merge that stops midway
+    changes nothing, and readers of the state before it keep their files.  Those
+    superseded files stay until :func:`superseded_folders` are removed.
+
+    The table remembers its bucket count.  A merge with another count rewrites the
+    whole table into the new buckets.  A large bucket is written by several tasks.
     """
     spark = batch.sparkSession
-    batch = batch.withColumn(BUCKET_COL, key_bucket(key, buckets))
-    cols = [c for c in batch.columns]
-    exists = path_exists(spark, target)
-    if exists:
-        touched = batch.select(BUCKET_COL).distinct()
-        old = spark.read.parquet(target).join(F.broadcast(touched), BUCKET_COL, "left_semi")
-        both = old.select(*cols).unionByName(batch.select(*cols))
-    else:
-        both = batch
-    merged = resolve(both.drop(BUCKET_COL)).withColumn(BUCKET_COL, key_bucket(key, buckets))
-    if exists:
-        # the write replaces files this plan reads; materialise it first
-        merged = cut_lineage(merged)
-    # one writer per bucket: files per merge grow with the buckets touched, not
-    # with buckets x shuffle partitions
+    state = _merge_state(spark, target)
+    kept: dict[int, str] = {}
+    rows = batch
+    if state is not None:
+        old = dict(state["folders"])
+        if state["buckets"] == buckets:
+            # at most one number for each bucket
+            touched = {r[0] for r in batch.select(key_bucket(key, buckets)).distinct().collect()}
+            kept = {b: f for b, f in old.items() if b not in touched}
+        rows = _read_buckets(spark, target, state, old.keys() - kept.keys()).select(*batch.columns).unionByName(batch)
+    merged = resolve(rows)
+    folder = f"data/{uuid.uuid4().hex}"
     (
-        merged.repartition(BUCKET_COL).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(target)
+        merged.withColumn(BUCKET_COL, key_bucket(key, buckets)).hint("rebalance", F.col(BUCKET_COL))
+        .write.partitionBy(BUCKET_COL).parquet(f"{target}/{folder}")
     )
+    prefix = f"{BUCKET_COL}="
+    written = [d for d in list_dirs(spark, f"{target}/{folder}") if d.startswith(prefix)]
+    folders = kept | {int(d.removeprefix(prefix)): f"{folder}/{d}" for d in written}
+    new_state = spark.createDataFrame(
+        [(buckets, merged.schema.json(), folders)], "buckets int, schema string, folders map<int,string>"
+    )
+    write_version(new_state.coalesce(1), f"{target}/state")
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """A merge target without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET_COL)
+    """The rows of a merge target as of its last completed merge."""
+    state = _merge_state(spark, target)
+    if state is None:
+        raise FileNotFoundError(f"no merge into {target} has been completed")
+    return _read_buckets(spark, target, state, state["folders"])
+
+
+def superseded_folders(spark: SparkSession, target: str) -> list[str]:
+    """Bucket folders of a merge target that its current state does not use.
+
+    They serve readers that started before the last merge, or come from a merge that is
+    running or has stopped; remove them when there is none of these.
+    """
+    state = _merge_state(spark, target)
+    used = set(state["folders"].values()) if state else set()
+    found = [
+        f"data/{merge}/{bucket}"
+        for merge in list_dirs(spark, f"{target}/data") for bucket in list_dirs(spark, f"{target}/data/{merge}")
+    ]
+    return [f"{target}/{f}" for f in found if f not in used]
 
 
 # ---------------------------------------------------------------- jdbc
