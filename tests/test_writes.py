@@ -1,3 +1,6 @@
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,29 +39,81 @@ def test_merge_order_does_not_matter(spark, scratch, data_dir):
     assert len(a) == bus.latest_version(rows).count()
 
 
+def _keep_largest(rows):
+    return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+
+def test_merge_that_stops_before_its_last_step_changes_nothing(spark, scratch, monkeypatch):
+    target = f"{scratch}/t"
+    first = spark.createDataFrame([(i, 1) for i in range(50)], "k int, v int")
+    sinks.merge_into(target, first, ["k"], _keep_largest, buckets=4)
+    update = spark.createDataFrame([(i, 2) for i in range(0, 60, 2)], "k int, v int")
+
+    def stop(df, base):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "write_version", stop)
+        with pytest.raises(RuntimeError):
+            sinks.merge_into(target, update, ["k"], _keep_largest, buckets=4)
+    assert sorted(sinks.read_merged(spark, target).collect()) == sorted(first.collect())
+    sinks.merge_into(target, update, ["k"], _keep_largest, buckets=4)
+    want = {i: 1 for i in range(50)} | {i: 2 for i in range(0, 60, 2)}
+    assert dict(sinks.read_merged(spark, target).collect()) == want
+    # the first merge's buckets and those of the stopped merge are no longer in use
+    assert len(sinks.superseded_folders(spark, target)) == 8
+
+
+def test_merge_with_another_bucket_count_keeps_one_row_a_key(spark, scratch):
+    target = f"{scratch}/t"
+    rows = spark.createDataFrame([(i, 1) for i in range(200)], "k int, v int")
+    sinks.merge_into(target, rows, ["k"], _keep_largest, buckets=4)
+    sinks.merge_into(target, rows.where("k = 7").withColumn("v", F.lit(9)), ["k"], _keep_largest, buckets=16)
+    got = dict(sinks.read_merged(spark, target).collect())
+    assert sinks.read_merged(spark, target).count() == len(got) == 200
+    assert got[7] == 9
+
+
+def test_merge_of_no_rows_leaves_an_empty_table(spark, scratch):
+    target = f"{scratch}/t"
+    assert not sinks.merge_table_exists(spark, target)
+    sinks.merge_into(target, spark.createDataFrame([], "k int, v int"), ["k"], _keep_largest)
+    assert sinks.read_merged(spark, target).collect() == []
+
+
 def test_resumable_load_survives_a_failure(spark, scratch, data_dir):
     root = f"{data_dir}/sf0.001"
     lines = read_table(spark, root, "bus_csv")
     ledger = f"{scratch}/ledger"
     read_table(spark, root, "load_ledger").write.parquet(ledger)
+    lake = f"{scratch}/lake"
     calls = []
 
-    def fail_second(group):
-        calls.append(group)
+    def fail_second(path):
+        calls.append(path)
         if len(calls) == 2:
             raise RuntimeError("stopped for the test")
 
+    before = spark.read.parquet(ledger).count()
     with pytest.raises(RuntimeError):
-        loads.resumable_load(lines, ledger, f"{scratch}/lake", f"{scratch}/q", paths_per_job=1, before_write=fail_second)
-    first = spark.read.parquet(ledger).count()
-    loads.resumable_load(lines, ledger, f"{scratch}/lake", f"{scratch}/q", paths_per_job=1)
+        loads.resumable_load(lines, ledger, lake, parallel=1, before_write=fail_second)
+    # the finished path is recorded, and the next run leaves its files alone
+    assert spark.read.parquet(ledger).count() == before + 1
+    assert spark.read.parquet(ledger).where(F.col("file_path") == calls[0]).count() == 1
+    finished = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{lake}/table_path=*/outcome=*/*.parquet")}
+    assert finished
+    rest = loads.resumable_load(lines, ledger, lake)
+    assert calls[0] not in rest and calls[1] in rest
+    assert all(os.stat(f).st_mtime_ns == t for f, t in finished.items())
     clean = f"{scratch}/clean"
     read_table(spark, root, "load_ledger").write.parquet(f"{clean}/ledger")
-    loads.resumable_load(lines, f"{clean}/ledger", f"{clean}/lake", f"{clean}/q")
-    got = sorted(loads.read_landed(spark, f"{scratch}/lake").collect())
+    loads.resumable_load(lines, f"{clean}/ledger", f"{clean}/lake")
+    got = sorted(loads.read_landed(spark, lake).collect())
     want = sorted(loads.read_landed(spark, f"{clean}/lake").collect())
     assert got == want
-    assert spark.read.parquet(ledger).count() > first
+    assert len(got) + loads.read_rejected(spark, lake).count() == bus.typed_lines(
+        lines.join(spark.createDataFrame([(p,) for p in [calls[0], *rest]], "p string"), bus.table_path(F.col("file_path")) == F.col("p"))
+    ).count()
     done = {r[0] for r in read_table(spark, root, "load_ledger").collect()}
     assert not any(r["table_path"] in done for r in got)
 

@@ -198,9 +198,10 @@ def bus_load_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if(is_header(F.col("line"))).alias("header_lines"),
     )
-    typed = typed_lines(lines.drop("table_path")).withColumn(
-        "table_path", table_path(F.col("file_path"))
-    )
+    # the checks below read their input several times; parse it once
+    typed = cut_lineage(
+        typed_lines(lines.drop("table_path")).select("file_path", "line_no", *BUS_KEY, "reject_reason")
+    ).withColumn("table_path", table_path(F.col("file_path")))
     valid = typed.where(F.col("reject_reason").isNull())
     quality = typed.groupBy("table_path").agg(
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
@@ -378,6 +379,32 @@ def pending_table_paths(spark: SparkSession, root: str) -> DataFrame:
     return pending_paths(_lines(spark, root), read_table(spark, root, "load_ledger"))
 
 
+def landing_delays(readings: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per table path: how long after their GPS time readings landed, by their file's first arrival.
+
+    A reading whose file has no logged arrival has no delay.  The percentiles are delays of
+    actual readings, within a ten-thousandth of all ranks.
+    """
+    landed = arrivals.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+    delay = text.seconds_between(F.col("gps_update"), F.col("landed_at"))
+    rows = readings.join(landed, "file_path", "left").select(
+        table_path(F.col("file_path")).alias("table_path"), delay.alias("delay")
+    )
+    return rows.groupBy("table_path").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("delay").isNull()).alias("without_landing"),
+        F.max("delay").alias("max_delay_seconds"),
+        F.percentile_approx("delay", 0.5, 10000).alias("p50_delay_seconds"),
+        F.percentile_approx("delay", 0.95, 10000).alias("p95_delay_seconds"),
+    )
+
+
+def ingest_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """How late telemetry reaches the lake: delays from GPS time to landing, per table path."""
+    readings = valid_rows(_lines(spark, root)).where(F.col("gps_update").isNotNull())
+    return landing_delays(readings.select("file_path", "gps_update"), read_table(spark, root, "bus_files"))
+
+
 def normalized_path(c: Column) -> Column:
     """A table path with case, trailing slashes and zero-padding of numbers ignored."""
     trimmed = F.regexp_replace(c, "/+$", "")

@@ -10,6 +10,9 @@ instant is a grouped ``max`` over ``(ts, value)`` with map-side combine.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,12 @@ def pairs(series: Column) -> Column:
     return F.split(series, ", ", -1)
 
 
+def is_valid(p: Column) -> Column:
+    """Whether every pair text has a ' - ' and no key is repeated."""
+    keys = F.transform(p, lambda x: F.substring_index(x, " - ", 1))
+    return F.forall(p, lambda x: F.locate(" - ", x) > 0) & (F.size(F.array_distinct(keys)) == F.size(keys))
+
+
 def parse_labels(df: DataFrame, col: str = "series") -> DataFrame:
     """Add ``metric, labels, label_count, valid`` parsed from a label dump column.
 
@@ -35,10 +44,7 @@ def parse_labels(df: DataFrame, col: str = "series") -> DataFrame:
     without ' - ' is invalid: labels and metric are null.
     """
     p = pairs(F.col(col))
-    keys = F.transform(p, lambda x: F.substring_index(x, " - ", 1))
-    has_sep = F.forall(p, lambda x: F.locate(" - ", x) > 0)
-    unique = F.size(F.array_distinct(keys)) == F.size(keys)
-    valid = has_sep & unique
+    valid = is_valid(p)
     entries = F.transform(
         p,
         lambda x: F.struct(
@@ -98,6 +104,19 @@ def selected(samples: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
     return s.where(F.col("_ns") == F.lit(namespace))
 
 
+def labelled(samples: DataFrame, name: str, labels: Mapping[str, str]) -> DataFrame:
+    """Samples of the series called ``name`` that carry every given label with exactly that value.
+
+    Dumps that :func:`parse_labels` calls invalid are never selected.
+    """
+    p = pairs(F.col("series"))
+    keep = F.lit(True)
+    for key, value in {**labels, "__name__": name}.items():
+        # a key ends at the first ' - ' of its pair, so it cannot hold one
+        keep = keep & (F.array_contains(p, f"{key} - {value}") if " - " not in key else F.lit(False))
+    return samples.where(keep & is_valid(p))
+
+
 def instant_average(samples: DataFrame, by: list[str]) -> DataFrame:
     """Per instant and ``by`` columns: contributing series and the mean latest value."""
     latest = latest_per_instant(samples, by)
@@ -131,6 +150,14 @@ def series_label_parse(spark: SparkSession, root: str) -> DataFrame:
     return parse_labels(distinct).select("series", "metric", "labels", "label_count", "valid")
 
 
+def labelled_series_samples(
+    spark: SparkSession, root: str, name: str = "fleet_ECS_ContainerInsights_MemoryUtilized",
+    labels: Mapping[str, str] = MappingProxyType({"Namespace": NAMESPACE}),
+) -> DataFrame:
+    """All samples of the series chosen by metric name and labels, to look into one service, cluster or quantile."""
+    return labelled(_points(spark, root), name, labels).select("series", "ts", "value")
+
+
 def series_instant_average(
     spark: SparkSession, root: str, namespace: str = NAMESPACE
 ) -> DataFrame:
@@ -275,3 +302,13 @@ g AS (SELECT *, lag(ts) OVER (PARTITION BY series_key ORDER BY ts) AS gap_start
 SELECT series_key, metric, cluster, gap_start, ts AS gap_end, epoch_us(ts - gap_start) / 1e6 AS gap_seconds
 FROM g WHERE gap_start IS NOT NULL AND epoch_us(ts - gap_start) > 900000000
 """
+
+#: Samples of the default metric in the default namespace; a repeated key makes a dump invalid.
+LABELLED_SERIES_SAMPLES_SQL = """
+WITH p AS (SELECT *, string_split(series, ', ') AS pairs FROM metric_points)
+SELECT series, ts, value FROM p
+WHERE list_contains(pairs, '__name__ - fleet_ECS_ContainerInsights_MemoryUtilized')
+  AND list_contains(pairs, 'Namespace - ECS/ContainerInsights')
+  AND len(list_filter(pairs, lambda x: NOT contains(x, ' - '))) = 0
+  AND len(list_distinct(list_transform(pairs, lambda x: split_part(x, ' - ', 1)))) = len(pairs)
+"""

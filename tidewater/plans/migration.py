@@ -48,7 +48,7 @@ def end_to_end_migration_run(spark: SparkSession, root: str, jdbc_url: str | Non
     def csv_load():
         ledger = f"{work}/ledger"
         read_table(spark, root, "load_ledger").write.parquet(ledger)
-        done = loads.resumable_load(read_table(spark, root, "bus_csv"), ledger, f"{work}/lake", f"{work}/quarantine")
+        done = loads.resumable_load(read_table(spark, root, "bus_csv"), ledger, f"{work}/lake")
         return len(done)
 
     def db_export():
