@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def data_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number and total bytes of the Parquet files directly in ``path``."""
+    fs, p = _fs(spark, path)
+    sizes = [s.getLen() for s in fs.listStatus(p) if s.getPath().getName().endswith(".parquet")]
+    return len(sizes), sum(sizes)
+
+
 # ---------------------------------------------------------------- parquet
 
 
@@ -129,13 +136,13 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
-def write_version(df: DataFrame, base: str) -> str:
-    """Write ``df`` as the next version below ``base`` and return its path."""
+def write_version(df: DataFrame, base: str, options: Mapping[str, object] | None = None) -> str:
+    """Write ``df`` as the next version below ``base``, with writer ``options``, and return its path."""
     spark = df.sparkSession
     names = [d for d in list_dirs(spark, base) if d.startswith("version=")]
     n = 1 + max((int(d.split("=", 1)[1]) for d in names), default=0)
     path = f"{base}/{_version_name(n)}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**(options or {})).parquet(path)
     return path
 
 
