@@ -96,6 +96,23 @@ def test_near_groups_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+@pytest.mark.parametrize("block", [1024, 16])
+def test_copies_that_only_match_their_original_stay_one_group(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(300):
+        words = list(original)
+        # the original has a doc_id in the middle, so that no bucket has it as its smallest
+        for at in rng.sample(range(2, 98, 2), 4 if i != 150 else 0):
+            words[at] = f"n{i}-{at}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = near_dedup.near_duplicate_groups(docs, width=2).collect()
+    assert sum(r.component_id != 0 for r in got) <= 1
+
+
 def test_near_groups_of_odd_rows(odd_docs, no_docs):
     got = {r.doc_id: r for r in near_dedup.near_duplicate_groups(odd_docs, width=2).collect()}
     assert (got[2].component_id, got[2].kept, got[3].n_shingles, got[5].n_shingles) == (1, False, 0, 1)

@@ -5,11 +5,13 @@ range is cut into bins, each bin keeps its smallest hash, and an empty bin borro
 from a filled one that it picks by its own random order (optimal densification).
 Groups of bins form bands; documents that agree on a whole band share a bucket.
 
-A bucket gives each member an edge to the bucket's smallest document and to two
-random centres, never all pairs, so candidates grow with the members.  Documents
-with equal sets enter once, whatever their number.  Candidates are confirmed on
-their full shingle sets, and connected components of the confirmed links are the
-groups.
+Each member of a bucket is first paired with the bucket's smallest document and with
+two random ones.  These candidates are confirmed on their full shingle sets, and the
+confirmed links join most documents that belong together.  Where the members of a
+bucket are still in several groups, all pairs across groups are compared inside
+tasks, a pair of bounded blocks at a time, which report only what became connected.
+So every two documents that share a bucket are compared or already in one group.
+Documents with equal sets enter once, whatever their number.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from tidewater.session import read_table
 
 BANDS, ROWS = 32, 6
 BINS = BANDS * ROWS
+#: Documents, and shingles of all its documents, in a block of a bucket.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
 _ORDERS = np.argsort(np.random.Generator(np.random.PCG64(3)).random((BINS, BINS)), axis=1)
 
 
@@ -96,16 +100,19 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def candidate_stars(members: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` from each bucket's members to its smallest and to two random documents."""
-    rows = members.select("doc_id", F.explode("bands").alias("bucket"))
+def bucket_centres(members: DataFrame) -> DataFrame:
+    """Per bucket of ``n`` > 1 members the smallest document, ``least``, and two random ones, ``first`` and ``last``."""
     shuffled = F.struct(F.xxhash64("doc_id", "bucket").alias("order"), "doc_id")
-    centres = rows.groupBy("bucket").agg(
+    return members.select("doc_id", F.explode("bands").alias("bucket")).groupBy("bucket").agg(
         F.min("doc_id").alias("least"), F.min(shuffled)["doc_id"].alias("first"), F.max(shuffled)["doc_id"].alias("last"),
         F.count("*").alias("n"),
-    ).where("n > 1").drop("n")
+    ).where("n > 1")
+
+
+def candidate_stars(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` from each bucket's members to its centres."""
     return (
-        rows.join(centres, "bucket")
+        members.select("doc_id", F.explode("bands").alias("bucket")).join(centres, "bucket")
         .select(F.col("doc_id").alias("a"), F.explode(F.array_distinct(F.array("least", "first", "last"))).alias("b"))
         .where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
@@ -132,6 +139,78 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return sided.where(possible).select("a", "b", "left", "right").mapInArrow(overlap, pairs.schema)
 
 
+def open_tiles(members: DataFrame, centres: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """What is left to compare in buckets whose members are in several ``groups``.
+
+    The largest group of a bucket and its other members are cut into blocks.  A ``tile`` is a block
+    of the others, marked ``probing``, with one more block of either kind.  Centres are left out:
+    every member was compared with them.  Buckets with the same members are compared once.
+    """
+    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rest = scratch.save(
+        grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), F.explode("bands").alias("bucket"))
+        .join(centres.where("n > 3"), "bucket").where("doc_id NOT IN (least, first, last)")
+        .select("bucket", "component", "doc_id", "n_shingles"), "rest",
+    )
+    parts = rest.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.bit_xor(F.xxhash64("doc_id")).alias("print")
+    )
+    blocks = f"cast(ceil(greatest({{0}} / {BLOCK}, {{1}} / {BLOCK_SHINGLES})) as int)"
+    divided = parts.groupBy("bucket").agg(
+        F.max(F.struct("n", "component", "shingles")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n"),
+        F.sum("shingles").alias("shingles"), F.bit_xor("print").alias("print"),
+    ).where("parts > 1").dropDuplicates(["n", "print"]).select(
+        "bucket", F.col("main.component").alias("main"), F.expr(blocks.format("main.n", "main.shingles")).alias("main_blocks"),
+        F.expr(blocks.format("(n - main.n)", "(shingles - main.shingles)")).alias("other_blocks"),
+    )
+    placed = rest.join(scratch.save(divided, "divided"), "bucket").withColumn("other", F.col("component") != F.col("main"))
+    block = "if(other, main_blocks + pmod(xxhash64(doc_id), other_blocks), pmod(xxhash64(doc_id), main_blocks))"
+    facing = "explode(sequence(if(other, 0, main_blocks), main_blocks + other_blocks - 1))"
+    return placed.withColumn("block", F.expr(block)).withColumn("facing", F.expr(facing)).where("block <> facing").select(
+        "doc_id", (F.col("block") > F.col("facing")).alias("probing"),
+        F.xxhash64("bucket", F.least("block", "facing"), F.greatest("block", "facing")).alias("tile"),
+    )
+
+
+def common_shingles(sets: list[np.ndarray], probing: np.ndarray) -> np.ndarray:
+    """How many shingles each ``probing`` set has in common with every set."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts[columns] > 1
+    owners, columns = owners[shared], (np.cumsum(counts > 1) - 1)[columns[shared]]
+    order = np.argsort(columns, kind="stable")
+    owners, columns = owners[order], columns[order]
+    common = np.zeros((np.count_nonzero(probing), len(sets)))
+    width = 4096
+    for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, width):
+        a, b = np.searchsorted(columns, [start, start + width])
+        held = np.zeros((len(sets), min(width, int(columns[b - 1]) + 1 - start)), np.float32)
+        held[owners[a:b], columns[a:b] - start] = 1
+        common += held[probing] @ held.T
+    return common
+
+
+def tile_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare the documents of each tile; edges ``a``, ``b`` that connect what its links connect."""
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, probing = rows["doc_id"].to_numpy(), rows["probing"].to_numpy()
+        held = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"]]
+        sizes = np.array([len(s) for s in held])
+        common = common_shingles(held, probing)
+        a, b = np.nonzero(100 * common >= percent * (sizes[probing][:, None] + sizes - common))
+        a = np.flatnonzero(probing)[a]
+        first, before = np.arange(len(ids)), None
+        while before is None or (first != before).any():
+            before = first.copy()
+            np.minimum.at(first, a, before[b])
+            np.minimum.at(first, b, before[a])
+            first = first[first]
+        linked = first != np.arange(len(ids))
+        return pa.table({"a": ids[linked], "b": ids[first[linked]]})
+
+    return tiles.join(sets, "doc_id").groupBy("tile").applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked, directly or through others, by near-equal shingle sets.
 
@@ -145,13 +224,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     signed = scratch.save(signatures(docs, width), "signatures")
     grouped = signed.where("set_hash IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_hash")
     # equal sets have equal bands, so the first document stands for all of them
-    distinct = scratch.save(grouped.agg(F.min(F.struct("doc_id", "bands")).alias("s")).select("set_hash", "s.*"), "distinct")
-    pairs = scratch.save(candidate_stars(distinct), "pairs")
+    distinct = scratch.save(grouped.agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("s")).select("set_hash", "s.*"), "distinct")
+    centres = scratch.save(bucket_centres(distinct), "centres")
+    pairs = scratch.save(candidate_stars(distinct, centres), "pairs")
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     involved = scratch.save(involved, "involved")
     texts = rows_that_may_match(docs.select("doc_id", "text"), involved, "doc_id").join(involved, "doc_id", "left_semi")
     sets = scratch.save(shingle_sets(texts, width).dropDuplicates(["doc_id"]), "sets")
     groups = connected_components(confirmed_links(pairs, sets, percent), scratch)
+    found = scratch.save(tile_links(open_tiles(distinct, centres, groups, scratch), sets, percent), "found")
+    if not found.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").union(found), scratch)
     merged = distinct.join(groups, distinct["doc_id"] == groups["node"]).select("set_hash", "component")
     first = distinct.select("set_hash", F.col("doc_id").alias("_first"))
     classes = scratch.save(
