@@ -160,6 +160,27 @@ def test_line_classes_match_all_pairs(spark):
         assert got[i].n_links == sum(line in link for link in links)
 
 
+def test_long_lines_may_have_more_edits(spark):
+    rng = random.Random(12)
+    lines = []
+    for length in (58, 61, 75, 130, 198, 420, 700):
+        base = [rng.choice("abcdefgh ") for _ in range(length)]
+        for share in (0, 0.02, 0.04, 0.05, 0.06, 0.1):
+            line = list(base)
+            for _ in range(round(share * length)):
+                at = rng.randrange(len(line))
+                line[at : at + rng.randrange(0, 2)] = rng.choice(["", "x", "y"])
+            lines.append("".join(line))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    linked = [
+        (a, b) for a, b in combinations(dict.fromkeys(lines), 2)
+        if abs(len(a) - len(b)) < 40 and edit_distance(a, b) <= max(2, min(len(a), len(b)) // 20)
+    ]
+    assert len(linked) > 20
+    got = {r.doc_id: r.n_links for r in line_dedup.duplicate_lines(docs).collect()}
+    assert got == {i: sum(line in link for link in linked) for i, line in enumerate(lines)}
+
+
 def test_lines_of_odd_rows(odd_docs, no_docs):
     got = {(r.doc_id, r.line_no): r for r in line_dedup.duplicate_lines(odd_docs).collect()}
     assert got[(3, 0)].kept and got[(4, 0)].kept
