@@ -52,6 +52,14 @@ def test_mix_comes_near_its_targets_and_repeats(spark, real_docs, odd_docs, no_d
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_a_source_that_is_taken_whole_is_summed_in_many_ranges(spark, monkeypatch):
+    summed, inner = [], mixing.keyed_running_sum
+    monkeypatch.setattr(mixing, "keyed_running_sum", lambda rows, *args: summed.append(rows) or inner(rows, *args))
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'some words' AS text", "'a' AS source")
+    assert {r.copies for r in mixing.mix_sources(docs).collect()} == {1}
+    assert max(r["count"] for r in summed[0].groupBy("_range").count().collect()) < 20
+
+
 def test_one_more_shard_takes_rows_only_into_itself(real_docs, odd_docs, no_docs):
     keys = np.random.default_rng(1).integers(0, 2**63, 20000).astype(np.uint64)
     for n in (1, 2, 8, 31):

@@ -85,10 +85,11 @@ def mix_sources(
     rank = chance / (1 - chance) / (inclusion / (1 - inclusion))
     rest = F.col("target") - whole * F.col("source_size")
     long = F.col("size") > rest * LONG_SHARE
-    place_of_long = F.when(rank < 1, -1).otherwise(ORDER_RANGES + 1)
+    # long documents have as many ranges of their own before and after the others, in the same order
+    moved = F.when(long, F.when(rank < 1, -ORDER_RANGES).otherwise(ORDER_RANGES)).otherwise(0)
     ranked = rows.select(
         "doc_id", "size", "source_no", "source_size", "target", whole.alias("_whole"), rest.alias("_rest"),
-        rank.alias("_rank"), F.when(long, place_of_long).otherwise(F.floor(place / F.lit(2**53 // ORDER_RANGES))).cast("bigint").alias("_range"),
+        rank.alias("_rank"), (F.floor(place / F.lit(2**53 // ORDER_RANGES)) + moved).cast("bigint").alias("_range"),
     )
     summed = keyed_running_sum(ranked, ["source_no"], ["_rank", "doc_id", "size"], "_range", "size", "_upto")
     sampled = (F.col("_upto") - F.col("size") / 2 <= F.col("_rest"))
