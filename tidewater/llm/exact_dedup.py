@@ -5,10 +5,10 @@ one space.  The index holds one entry per distinct text, keyed by the leading
 bits of the text's SHA-256.  A directory of 2**depth slots maps a key prefix to a
 bucket.  An overfull bucket splits on its next key bit, and the directory doubles
 when the bucket already uses all its bits.  Each bucket is one Parquet folder
-below the shared checkpoint folder, so a lookup reads only the buckets it needs.
+below the shared checkpoint folder.
 
-Building is one shuffle of the texts.  Tasks own key ranges: equal keys chain in
-a hash table that compares the bytes.  Copies collapse on the map side before the
+The entries come from one aggregate on the texts, which compares their bytes, and
+documents find their entry by a join on the whole SHA-256.  Copies collapse on the map side before the
 shuffle, so a text that fills a third of the corpus reaches its owner as one
 entry per task.
 """
