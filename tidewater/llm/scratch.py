@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 
 from tidewater.session import run_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
-    """A folder of its own below the shared folder, for one run of ``job``."""
+    """A folder of its own below the shared folder, for one run of ``job``.
+
+    With ``free_shuffles`` the shuffle files behind a table go as soon as the table is written.
+    Without it they stay until the driver collects its garbage.
+    """
 
-    def __init__(self, spark: SparkSession, job: str) -> None:
+    def __init__(self, spark: SparkSession, job: str, free_shuffles: bool = False) -> None:
         self.spark = spark
+        self.free_shuffles = free_shuffles
         self.root = run_dir(spark, job)
         self._count = 0
 
@@ -29,7 +36,12 @@ class Scratch:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return it as read back from the written files."""
         path = self.path(name)
-        df.write.parquet(path)
+        before = self.spark.conf.get(_FREE_SHUFFLES, "false")
+        self.spark.conf.set(_FREE_SHUFFLES, str(self.free_shuffles or before == "true").lower())
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_FREE_SHUFFLES, before)
         saved = self.spark.read.schema(df.schema).parquet(path)
         saved.scratch_path = path
         return saved

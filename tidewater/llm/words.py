@@ -2,11 +2,12 @@
 
 Words are maximal runs of bytes other than blanks (``\\x20`` and ``\\x09-\\x0D``).
 Every word of a batch gets a 64-bit polynomial hash from one prefix sum over the
-bytes, so no Python code runs per word.
+bytes, so Python code runs only for the few very long words.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
+#: Longer words are hashed one by one.
+LONG = 64
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -65,21 +68,38 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def word_bounds(raw: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends; ``blank`` marks the byte values that no word holds."""
+    inside = np.zeros(len(raw) + 2, bool)
+    inside[1:-1] = ~blank[raw]
+    first = np.zeros(len(raw) + 1, bool)
+    first[offsets] = True
+    return np.flatnonzero(inside[1:] & (~inside[:-1] | first)), np.flatnonzero(inside[:-1] & (~inside[1:] | first))
+
+
+def bytes_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
+    """Hash of each span of bytes; ``fold_case`` takes ASCII capitals as small letters."""
+    up, down = _base_powers(len(raw))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((_FOLDED if fold_case else _VALUES)[raw] * up[: len(raw)], out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    for i in np.flatnonzero(ends - starts > LONG).tolist():
+        span = raw[starts[i] : ends[i]].tobytes()
+        hashes[i] = _digest(span.lower() if fold_case else span)
+    return hashes
+
+
+def _digest(span: bytes) -> int:
+    """Hash of a long span; sums of powers are too regular for long patterns of two letters."""
+    return int.from_bytes(hashlib.blake2b(span, digest_size=8).digest(), "little")
+
+
 def word_hashes(raw: np.ndarray, offsets: np.ndarray, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and for each text where its words begin in that array."""
-    n = len(raw)
-    if not n:
+    if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~_BLANK[raw]
-    first = np.zeros(n + 1, bool)
-    first[offsets] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | first))
-    up, down = _base_powers(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_FOLDED if fold_case else _VALUES)[raw] * up[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    starts, ends = word_bounds(raw, offsets)
+    return bytes_hashes(raw, starts, ends, fold_case), np.searchsorted(starts, offsets)
 
 
 def span_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -89,7 +109,10 @@ def span_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     # code points spread over 64 bits; the odd factor keeps different ones different
     values = (points.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
     np.cumsum((values ^ (values >> np.uint64(31))) * up[: len(points)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > LONG).tolist():
+        hashes[i] = _digest(points[starts[i] : ends[i]].astype(np.uint32).tobytes())
+    return hashes
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
