@@ -127,5 +127,17 @@ def test_rule_predicate_filters(spark):
         {"rule_action": "include", "schema_name": "DBO", "table_name": "TableB", "filter_column": "can_id",
          "filter_operator": "gte", "value_start": "0", "value_end": None},
     ]
-    kept = df.where(loads.rule_predicate(rules, dict(df.dtypes))).collect()
+    names = [tuple(r) for r in df.select("schema_name", "table_name").distinct().collect()]
+    kept = df.where(loads.rule_predicate(loads.exact_rules(rules, names), dict(df.dtypes))).collect()
     assert [(r["table_name"], r["can_id"]) for r in kept] == [("TableA", 5)]
+
+
+def test_imported_tables_are_named_in_the_filters_of_the_scan(spark, scratch, data_dir):
+    source = read_table(spark, f"{data_dir}/sf0.001", "can_frames")
+    rules = [{"rule_action": "include", "schema_name": "DBO", "table_name": "TableB", "filter_operator": None}]
+    kept = loads.import_by_rules(source, rules, f"{scratch}/lake")
+    assert kept.count() == source.where("table_name = 'tableb'").count() > 0
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    plan = kept.select("frame_id")._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "EqualTo(table_name,tableb)" in plan and "EqualTo(schema_name,dbo)" in plan

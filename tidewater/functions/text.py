@@ -128,10 +128,14 @@ def is_json_object(c: Column) -> Column:
     """True when the whole text is one JSON object; false for anything else, null included.
 
     The text is read as the only element of an array, so that text after the object, a missing end
-    or single-quoted names make it invalid.
+    or single-quoted names make it invalid.  It must also fit in front of another field of an object,
+    because the parser stops at the end of the array and would not see what follows an early ``]``.
     """
-    whole = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce(c.rlike(r"^\s*\{") & (F.size(whole) == 1) & F.get(whole, F.lit(0)).isNotNull(), F.lit(False))
+    strict = {"allowSingleQuotes": "false"}
+    whole = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", strict)
+    field = F.from_json(F.concat(F.lit('{"v":'), c, F.lit(',"end":1}')), "end int", strict)["end"]
+    one = (F.size(whole) == 1) & F.get(whole, F.lit(0)).isNotNull() & (field == 1)
+    return F.coalesce(F.when(c.rlike(r"^\s*\{"), one), F.lit(False))
 
 
 def ntz_seconds(c: Column) -> Column:

@@ -2,10 +2,11 @@
 
 A series is written as a label dump ``key - value, key - value, ...``; its
 identity is the set of pairs, so the pairs are sorted before they are used as a
-key.  At every 300-second instant ``t`` each series contributes its latest
-sample in ``(t - 300 s, t]``; every sample therefore belongs to exactly one
-instant, ``t = ceil(ts / 300 s) * 300 s``, and the latest sample per series and
-instant is a grouped ``max`` over ``(ts, value)`` with map-side combine.
+key.  At every instant ``t``, a multiple of the step, each series contributes its
+latest sample in ``(t - lookback, t]``.  Step and lookback are 300 seconds unless a
+job says otherwise.  The latest sample of a step is a grouped ``max`` over
+``(ts, value)`` with map-side combine; with a longer lookback only that one sample
+is carried on to the later instants it covers.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def parse_labels(df: DataFrame, col: str = "series") -> DataFrame:
 
 def series_id(series: Column) -> Column:
     """A key equal for dumps holding the same pairs in any order."""
-    return F.array_join(F.sort_array(pairs(series)), ", ")
+    return F.array_join(F.sort_array(F.array_distinct(pairs(series))), ", ")
 
 
 def label(series: Column, key: str) -> Column:
@@ -85,10 +86,22 @@ def instant(ts: Column, step_seconds: int = STEP_SECONDS) -> Column:
     return text.from_epoch_micros(up)
 
 
-def latest_per_instant(samples: DataFrame, group_cols: list[str], step_seconds: int = STEP_SECONDS) -> DataFrame:
-    """Per series and instant: the latest sample's value (ties: the largest value)."""
+def latest_per_instant(
+    samples: DataFrame, group_cols: list[str], step_seconds: int = STEP_SECONDS, lookback_seconds: int | None = None
+) -> DataFrame:
+    """Per series and instant: the value of its latest sample in the lookback (ties: the largest value).
+
+    Without ``lookback_seconds`` the lookback is one step.
+    """
+    lookback = (lookback_seconds or step_seconds) * 1_000_000
     s = samples.withColumn("eval_ts", instant(F.col("ts"), step_seconds))
     agg = s.groupBy("_sid", "eval_ts", *group_cols).agg(F.max(F.struct("ts", "value")).alias("_l"))
+    if lookback != step_seconds * 1_000_000:
+        steps = F.explode(F.sequence(F.lit(0), F.lit((lookback - 1) // (step_seconds * 1_000_000)))).alias("_k")
+        at = text.epoch_micros(F.col("eval_ts")) + F.col("_k").cast("bigint") * F.lit(step_seconds * 1_000_000)
+        covered = agg.select("_sid", "eval_ts", *group_cols, "_l", steps).withColumn("_at", at)
+        covered = covered.where(F.col("_at") - F.lit(lookback) < text.epoch_micros(F.col("_l.ts")))
+        agg = covered.withColumn("eval_ts", text.from_epoch_micros(F.col("_at"))).groupBy("_sid", "eval_ts", *group_cols).agg(F.max("_l").alias("_l"))
     return agg.select("_sid", "eval_ts", *group_cols, F.col("_l.value").alias("value"))
 
 
@@ -117,17 +130,21 @@ def labelled(samples: DataFrame, name: str, labels: Mapping[str, str]) -> DataFr
     return samples.where(keep & is_valid(p))
 
 
-def instant_average(samples: DataFrame, by: list[str]) -> DataFrame:
+def instant_average(
+    samples: DataFrame, by: list[str], step_seconds: int = STEP_SECONDS, lookback_seconds: int | None = None
+) -> DataFrame:
     """Per instant and ``by`` columns: contributing series and the mean latest value."""
-    latest = latest_per_instant(samples, by)
+    latest = latest_per_instant(samples, by, step_seconds, lookback_seconds)
     return latest.groupBy(*by, "eval_ts").agg(
         F.count(F.lit(1)).alias("series_count"), F.avg("value").alias("avg_value")
     )
 
 
-def utilization_ratio(samples: DataFrame, by: list[str]) -> DataFrame:
+def utilization_ratio(
+    samples: DataFrame, by: list[str], step_seconds: int = STEP_SECONDS, lookback_seconds: int | None = None
+) -> DataFrame:
     """avg utilized / avg reserved * 100 per instant and ``by`` columns (NaN kept)."""
-    avg = instant_average(samples, ["_metric", *by])
+    avg = instant_average(samples, ["_metric", *by], step_seconds, lookback_seconds)
     u = avg.where(F.col("_metric") == UTILIZED).select(*by, "eval_ts", F.col("avg_value").alias("avg_utilized"))
     r = avg.where(F.col("_metric") == RESERVED).select(*by, "eval_ts", F.col("avg_value").alias("avg_reserved"))
     both = u.join(r, [*by, "eval_ts"])
@@ -179,6 +196,30 @@ def memory_utilization_alert(
     return out.select("eval_ts", "avg_utilized", "avg_reserved", "utilization_pct")
 
 
+def incidents(firing: DataFrame, step_seconds: int) -> DataFrame:
+    """Join firing instants that follow each other without a gap.
+
+    ``firing`` has one row per instant, ``eval_ts``, with its ``utilization_pct``.  Numbering the
+    instants in order makes those of one run differ from their number by the same amount.
+    """
+    days = firing.withColumn("_day", sequence.time_bucket(F.col("eval_ts"), 86400))
+    numbered = sequence.keyed_row_number(days, [], ["eval_ts"], "_day", "_n")
+    run = (text.epoch_micros(F.col("eval_ts")) / F.lit(step_seconds * 1_000_000)).cast("bigint") - F.col("_n")
+    return numbered.groupBy(run.alias("_run")).agg(
+        F.min("eval_ts").alias("started_at"), F.max("eval_ts").alias("ended_at"),
+        F.count("*").alias("instants"), F.max("utilization_pct").alias("peak_pct"),
+    ).drop("_run")
+
+
+def memory_alert_incidents(
+    spark: SparkSession, root: str, threshold: float = 80.0, step_seconds: int = 60, lookback_seconds: int = 300
+) -> DataFrame:
+    """The memory alert checked every minute, one row per uninterrupted run of firing minutes."""
+    ratio = utilization_ratio(selected(_points(spark, root)), [], step_seconds, lookback_seconds)
+    pct = F.col("utilization_pct")
+    return incidents(ratio.where(~F.isnan(pct) & (pct > F.lit(threshold))), step_seconds)
+
+
 def cluster_utilization_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Per cluster and five-minute instant: utilized-to-reserved memory ratio."""
     s = selected(_points(spark, root)).withColumn("cluster", label(F.col("series"), "ClusterName"))
@@ -195,7 +236,7 @@ def series_dimension(samples: DataFrame) -> DataFrame:
     distinct = samples.select("series").distinct()
     sorted_pairs = F.array_sort(
         F.transform(
-            pairs(F.col("series")),
+            F.array_distinct(pairs(F.col("series"))),
             lambda x: F.struct(
                 F.substring_index(x, " - ", 1).alias("k"),
                 F.substring(x, F.locate(" - ", x) + 3, F.lit(1 << 30)).alias("v"),
@@ -242,7 +283,7 @@ def _label_sql(key: str) -> str:
 #: Latest sample per series and five-minute instant, with metric, namespace and cluster.
 _LATEST_CTE = f"""
 s AS (
-  SELECT ts, value, array_to_string(list_sort(string_split(series, ', ')), ', ') AS sid,
+  SELECT ts, value, array_to_string(list_sort(list_distinct(string_split(series, ', '))), ', ') AS sid,
          {_label_sql('MetricName')} AS metric, {_label_sql('Namespace')} AS ns,
          {_label_sql('ClusterName')} AS cluster,
          make_timestamp((epoch_us(ts) + 299999999) // 300000000 * 300000000) AS eval_ts
@@ -266,6 +307,25 @@ FROM u JOIN r USING (eval_ts)
 WHERE r.a <> 0 AND NOT isnan(u.a / r.a * 100) AND u.a / r.a * 100 > 80
 """
 
+MEMORY_ALERT_INCIDENTS_SQL = f"""
+WITH s AS (
+  SELECT ts, value, array_to_string(list_sort(list_distinct(string_split(series, ', '))), ', ') AS sid,
+         {_label_sql('MetricName')} AS metric, {_label_sql('Namespace')} AS ns
+  FROM metric_points),
+covered AS (
+  SELECT *, (epoch_us(ts) + 59999999) // 60000000 + k AS minute FROM s, range(5) r(k)
+  WHERE ns = 'ECS/ContainerInsights' AND ((epoch_us(ts) + 59999999) // 60000000 + k) * 60000000 - 300000000 < epoch_us(ts)),
+latest AS (SELECT sid, any_value(metric) AS metric, minute, (list(value ORDER BY ts, value))[-1] AS value FROM covered GROUP BY sid, minute),
+u AS (SELECT minute, avg(value) AS a FROM latest WHERE metric = 'MemoryUtilized' GROUP BY minute),
+r AS (SELECT minute, avg(value) AS a FROM latest WHERE metric = 'MemoryReserved' GROUP BY minute),
+firing AS (
+  SELECT minute, u.a / r.a * 100 AS pct, minute - row_number() OVER (ORDER BY minute) AS run FROM u JOIN r USING (minute)
+  WHERE r.a <> 0 AND NOT isnan(u.a / r.a * 100) AND u.a / r.a * 100 > 80)
+SELECT make_timestamp(min(minute) * 60000000) AS started_at, make_timestamp(max(minute) * 60000000) AS ended_at,
+       count(*)::BIGINT AS instants, max(pct) AS peak_pct
+FROM firing GROUP BY run
+"""
+
 CLUSTER_UTILIZATION_RATIO_SQL = "WITH" + _LATEST_CTE + """,
 u AS (SELECT cluster, eval_ts, avg(value) AS a FROM latest WHERE metric = 'MemoryUtilized' AND cluster IS NOT NULL GROUP BY ALL),
 r AS (SELECT cluster, eval_ts, avg(value) AS a FROM latest WHERE metric = 'MemoryReserved' AND cluster IS NOT NULL GROUP BY ALL)
@@ -293,7 +353,7 @@ SERIES_SAMPLE_GAPS_SQL = f"""
 WITH d AS (SELECT DISTINCT series, ts FROM metric_points),
 k AS (
   SELECT ts,
-    array_to_string(list_transform(list_sort(list_transform(string_split(series, ', '),
+    array_to_string(list_transform(list_sort(list_transform(list_distinct(string_split(series, ', ')),
         lambda x: {{'k': split_part(x, ' - ', 1), 'v': substr(x, strpos(x, ' - ') + 3)}})), lambda e: e.k || '=' || e.v), ',') AS series_key,
     {_label_sql('__name__')} AS metric, {_label_sql('ClusterName')} AS cluster
   FROM d),

@@ -251,13 +251,17 @@ def superseded_folders(spark: SparkSession, target: str) -> list[str]:
 # ---------------------------------------------------------------- jdbc
 
 
-def jdbc_execute(spark: SparkSession, url: str, statements: Sequence[str], props: dict | None = None) -> None:
-    """Run DDL or DML statements over one JDBC connection opened by the driver."""
+def _connect(spark: SparkSession, url: str, props: dict | None):
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in (props or {}).items():
         jprops.setProperty(k, str(v))
-    conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
+    return jvm.java.sql.DriverManager.getConnection(url, jprops)
+
+
+def jdbc_execute(spark: SparkSession, url: str, statements: Sequence[str], props: dict | None = None) -> None:
+    """Run DDL or DML statements over one JDBC connection opened by the driver."""
+    conn = _connect(spark, url, props)
     try:
         st = conn.createStatement()
         for s in statements:
@@ -267,6 +271,22 @@ def jdbc_execute(spark: SparkSession, url: str, statements: Sequence[str], props
         conn.close()
 
 
+def jdbc_transaction(spark: SparkSession, url: str, statements: Sequence[str], props: dict | None = None) -> None:
+    """Run DML statements so that all of them take effect at once, or none if one fails."""
+    conn = _connect(spark, url, props)
+    try:
+        conn.setAutoCommit(False)
+        st = conn.createStatement()
+        for s in statements:
+            st.execute(s)
+        conn.commit()
+    except Exception:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()
+
+
 def jdbc_create_table(spark: SparkSession, url: str, table: str, ddl: str) -> None:
     """Run ``ddl`` unless the database already has ``table``."""
     jvm = spark.sparkContext._jvm
@@ -307,6 +327,26 @@ def jdbc_full_load(
     )
 
 
+def jdbc_replace_rows(
+    df: DataFrame, url: str, table: str, types: Mapping[str, str], key: str, props: dict | None = None, max_connections: int = 8
+) -> None:
+    """Replace all rows of ``table`` in one step.  ``types`` has its columns and their types, ``key`` its primary key.
+
+    The rows are first loaded into a staging table beside it.  One transaction then swaps the contents, so
+    readers see the old rows or the new ones, never a mixture, and a load that fails leaves the old ones.
+    """
+    spark = df.sparkSession
+    declared = ", ".join(f'"{c}" {t}{" NOT NULL" if c == key else ""}' for c, t in types.items())
+    jdbc_create_table(spark, url, table, f'CREATE TABLE {table} ({declared}, PRIMARY KEY ("{key}"))')
+    staging = f"{table}_NEXT"
+    jdbc_full_load(df.select(*types), url, staging, props, max_connections=max_connections)
+    # the staging table has the types that Spark gives its columns
+    columns, cast = ", ".join(f'"{c}"' for c in types), ", ".join(f'CAST("{c}" AS {t})' for c, t in types.items())
+    jdbc_transaction(spark, url, [
+        f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {cast} FROM {staging}", f"DELETE FROM {staging}",
+    ], props)
+
+
 def jdbc_read(spark: SparkSession, url: str, table: str, props: dict | None = None) -> DataFrame:
     """Read a whole JDBC table."""
     return (
