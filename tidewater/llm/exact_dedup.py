@@ -33,9 +33,9 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def hash_key(digest: Column) -> Column:
-    """The first :data:`KEY_BITS` bits of a hexadecimal digest, as a number."""
-    return F.shiftrightunsigned(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), 32 - KEY_BITS)
+def hash_key(text: Column) -> Column:
+    """:data:`KEY_BITS` bits of a text's hash, as a number."""
+    return F.shiftrightunsigned(F.xxhash64(text), 64 - KEY_BITS)
 
 
 @dataclass
@@ -53,7 +53,7 @@ class Directory:
 def build_directory(entries: DataFrame, capacity: int) -> Directory:
     """Split buckets until none holds more than ``capacity`` entries.
 
-    ``entries`` has one row per distinct text with its ``key``.  Only counts per key
+    ``entries`` has one row per document with the ``key`` of its text.  Only counts per key
     prefix reach the driver: at most sixteen numbers for each full bucket.
     """
     total = entries.count()
@@ -82,29 +82,24 @@ def build_directory(entries: DataFrame, capacity: int) -> Directory:
     return Directory(depth, slots)
 
 
-def build_index(docs: DataFrame, scratch: Scratch, capacity: int = 500_000) -> DataFrame:
-    """Write the index of ``docs`` and return it.
+def build_index(docs: DataFrame, scratch: Scratch, capacity: int = 500_000) -> tuple[DataFrame, Directory]:
+    """Write the index of ``docs`` and return it with its directory.
 
-    Columns: ``bucket``, ``key``, ``text_sha256``, ``keep_id`` (smallest doc_id of the
-    text) and ``group_size``.  ``capacity`` is the most entries of a bucket.
+    The directory is made from the keys alone.  Texts then go to the bucket of their key, where those
+    with equal keys form a chain and are told apart byte by byte.  Columns: ``bucket``, ``key``,
+    ``text_sha256``, ``keep_id`` (smallest doc_id of the text) and ``group_size``.
     """
-    chains = docs.groupBy(normalised(F.col("text")).alias("text")).agg(
+    texts = docs.select("doc_id", normalised(F.col("text")).alias("text"))
+    directory = build_directory(texts.select(hash_key(F.col("text")).alias("key")), capacity)
+    key = hash_key(F.col("text"))
+    chains = texts.groupBy(directory.bucket(key).alias("bucket"), key.alias("key"), "text").agg(
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    digest = F.sha2("text", 256)
-    entries = scratch.save(
-        chains.select(digest.alias("text_sha256"), "keep_id", "group_size").withColumn("key", hash_key(F.col("text_sha256"))),
-        "entries",
-    )
-    directory = build_directory(entries, capacity)
+    entries = scratch.save(chains.select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "entries")
     path = scratch.path("index")
-    (
-        entries.withColumn("bucket", directory.bucket(F.col("key")))
-        .repartition("bucket").sortWithinPartitions("bucket", "key", "text_sha256")
-        .write.partitionBy("bucket").parquet(path)
-    )
+    entries.repartition("bucket").sortWithinPartitions("bucket", "key", "text_sha256").write.partitionBy("bucket").parquet(path)
     scratch.drop(entries)
-    return docs.sparkSession.read.parquet(path)
+    return docs.sparkSession.read.schema(entries.schema).parquet(path), directory
 
 
 def duplicate_groups(docs: DataFrame, capacity: int = 500_000) -> DataFrame:
@@ -115,9 +110,10 @@ def duplicate_groups(docs: DataFrame, capacity: int = 500_000) -> DataFrame:
     A null doc_id never wins over a number.  Rows that repeat a doc_id and text count one
     by one in ``group_size`` and share ``kept``; :func:`drop_duplicates` keeps one of them.
     """
-    index = build_index(docs, Scratch(docs.sparkSession, "exact-dedup"), capacity)
-    keyed = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"))
-    return keyed.join(index.drop("bucket", "key"), "text_sha256").select(
+    index, directory = build_index(docs, Scratch(docs.sparkSession, "exact-dedup"), capacity)
+    texts = docs.select("doc_id", normalised(F.col("text")).alias("text"))
+    keyed = texts.select("doc_id", hash_key(F.col("text")).alias("key"), F.sha2("text", 256).alias("text_sha256"))
+    return keyed.withColumn("bucket", directory.bucket(F.col("key"))).join(index, ["bucket", "key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
@@ -136,11 +132,12 @@ def drop_duplicates(docs: DataFrame, capacity: int = 500_000) -> DataFrame:
     stay = docs.where("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti").select(docs.columns)
     if shared.isEmpty():
         return stay
-    digest = F.sha2(normalised(F.col("text")), 256)
-    ids, kept = shared.alias("ids"), groups.where("kept").select("keep_id", "text_sha256").distinct()
-    odd = docs.join(ids, docs["doc_id"].eqNullSafe(F.col("ids.doc_id")), "left_semi").withColumn("_digest", digest)
-    odd = odd.join(kept, odd["doc_id"].eqNullSafe(kept["keep_id"]) & (odd["_digest"] == kept["text_sha256"]), "left_semi")
-    return stay.union(odd.dropDuplicates(["_digest"]).select(docs.columns))
+    kept = groups.where("kept").select("keep_id", "text_sha256").distinct()
+    # whole rows in one column, so that no name can clash
+    odd = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("digest"), F.struct("*").alias("row"))
+    odd = odd.join(shared.toDF("shared"), F.col("doc_id").eqNullSafe(F.col("shared")), "left_semi")
+    odd = odd.join(kept, F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("digest") == F.col("text_sha256")), "left_semi")
+    return stay.union(odd.dropDuplicates(["digest"]).select("row.*"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
