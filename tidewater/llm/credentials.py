@@ -1,21 +1,23 @@
 """Finding credentials in text by fixed forms and by learned formats.
 
 Three fixed forms label credentials: values assigned to a password-like name,
-access-key ids, and long hexadecimal strings.  From a bounded sample of labelled
-values an automaton is inferred for each form, and one more from ordinary long
-tokens.  Every long token of the corpus is then scored: how much likelier one of
+access-key ids, and long hexadecimal strings.  From a bounded sample of all labelled
+values an automaton is inferred for each form, and one more from the other long
+tokens, without those that a labelled form explains: they are credentials nobody
+labelled.  Every long token of the corpus is then scored: how much likelier one of
 the credential formats makes it than ordinary text does.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import islice, takewhile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +32,7 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 
 #: Shapes: each letter or digit becomes its class, so that automata learn formats and not values.
 SHAPE = str.maketrans(
@@ -71,47 +73,70 @@ class FormatModel:
     scores: dict[str, float] = field(default_factory=dict)
 
     def score(self, token: str) -> float:
-        """Log-odds per character that a credential format made the token, not ordinary text.
-
-        Tokens of letters alone are words, whatever their case, and score minus infinity.
-        """
+        """Log-odds per character that a credential format made the token, not ordinary text."""
         shape = token.translate(SHAPE)
-        if "9" not in shape:
-            return -float("inf")
         if (known := self.scores.get(shape)) is None:
-            best = max((a.log_likelihood(shape, SYMBOLS) for a in self.formats.values()), default=-float("inf"))
+            best = best_likelihood(self.formats, shape)
             known = (best - self.ordinary.log_likelihood(shape, SYMBOLS)) / len(shape)
             if len(self.scores) < 100_000:
                 self.scores[shape] = known
         return known
 
 
-def learn_formats(docs: DataFrame, sample_docs: int = 20_000, sample_values: int = 2_000, longest: int = 256) -> FormatModel:
-    """Infer the credential formats from labelled values.
+def best_likelihood(formats: dict[str, Automaton], shape: str) -> float:
+    """The greatest logarithmic probability that one of the formats gives a shape."""
+    return max((a.log_likelihood(shape, SYMBOLS) for a in formats.values()), default=-float("inf"))
+
+
+def _place(value: str) -> int:
+    return int.from_bytes(hashlib.blake2b(value.encode(), digest_size=7).digest(), "big")
 
-    The values come from the ``sample_docs`` documents with the smallest hashed doc_id; of each
-    label, ``sample_values`` distinct values of at most ``longest`` characters are used.
+
+def labelled_values(docs: DataFrame, most: int) -> dict[str, list[str]]:
+    """At most ``most`` values of each fixed form, and as many other long tokens under the empty name.
+
+    All documents take part.  Distinct values are chosen by the smallest hashes; other tokens by the
+    hash of their place, so that common ones come often.  Each task keeps only what can still be chosen.
     """
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, dict[int, str]] = {kind: {} for kind in ("", *KINDS)}
         for batch in batches:
-            rows = set()
-            for text in batch["text"].to_pylist():
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 spans = fixed_spans(text or "")
                 for start, kind, end in spans:
                     value = text[start:end]
-                    rows.add((KINDS[kind], ASSIGN.match(value)[2] if kind == 0 else value))
-                rows |= {("", m.group()) for m in other_tokens(text or "", spans)}
-            rows = [r for r in rows if len(r[1]) <= longest]
-            yield pa.RecordBatch.from_pydict({"kind": pa.array([r[0] for r in rows], pa.string()), "value": pa.array([r[1] for r in rows], pa.string())})
-
-    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).distinct()
-    values = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text").mapInArrow(label, "kind string, value string").distinct()
-    examples: dict[str, list[str]] = {}
-    for kind in ("", *KINDS):
-        rows = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(sample_values)
-        if found := [r.value.translate(SHAPE) for r in rows.collect()]:
-            examples[kind] = found
-    return FormatModel({k: infer(v) for k, v in examples.items() if k}, infer(examples.get("", [])))
+                    value = ASSIGN.match(value)[2] if kind == 0 else value
+                    held[KINDS[kind]][_place(value)] = value
+                for m in other_tokens(text or "", spans):
+                    held[""][_place(f"{doc_id} {m.start()} {m.group()}")] = m.group()
+                for kind, values in held.items():
+                    if len(values) > 8 * most:
+                        held[kind] = dict(sorted(values.items())[:most])
+        rows = [(kind, place, value) for kind, values in held.items() for place, value in sorted(values.items())[:most]]
+        columns = zip(*rows) if rows else [[]] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string()))], ["kind", "place", "value"])
+
+    found = docs.select("doc_id", "text").mapInArrow(run, "kind string, place bigint, value string").distinct()
+    chosen = found.withColumn("n", F.row_number().over(Window.partitionBy("kind").orderBy("place", "value"))).where(F.col("n") <= most)
+    out: dict[str, list[str]] = {}
+    for row in chosen.orderBy("kind", "n").collect():
+        out.setdefault(row["kind"], []).append(row["value"])
+    return out
+
+
+def learn_formats(docs: DataFrame, sample_values: int = 2_000) -> FormatModel:
+    """Infer the credential formats from at most ``sample_values`` labelled values of each form in all of ``docs``."""
+    examples = {kind: [v.translate(SHAPE) for v in values] for kind, values in labelled_values(docs, sample_values).items()}
+    others = examples.pop("", [])
+    formats = {kind: infer(shapes) for kind, shapes in examples.items()}
+    # as likely, per character, as nine tenths of the labelled values are
+    usual = {
+        kind: sorted(formats[kind].log_likelihood(s, SYMBOLS) / len(s) for s in shapes)[len(shapes) // 10] for kind, shapes in examples.items()
+    }
+    explained = {
+        s for s in set(others) if any("9" in s and f.log_likelihood(s, SYMBOLS) / len(s) >= usual[kind] for kind, f in formats.items())
+    }
+    return FormatModel(formats, infer(s for s in others if s not in explained))
 
 
 def find_credentials(docs: DataFrame, model: FormatModel, threshold: float = 0.5) -> DataFrame:
