@@ -10,6 +10,7 @@ so no task holds more than two blocks.  Equal vectors enter once with their numb
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -118,14 +119,25 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, tables: int = 20, bits: int = 10) -> DataFrame:
+def hash_plan(rows: int, least: float, missed: float = 0.0002) -> tuple[int, int]:
+    """How many tables and bits to hash ``rows`` vectors with.
+
+    A bit more for each doubling keeps buckets equally full as the table grows.  Longer keys agree less
+    often, so more tables make up for them: a pair at cosine ``least`` is missed with a chance of ``missed``.
+    """
+    bits = max(10, math.ceil(math.log2(max(rows, 1) / 64)))
+    agree = (1 - math.acos(least) / math.pi) ** bits
+    return math.ceil(math.log(missed) / math.log(1 - agree)) if agree < 1 else 1, bits
+
+
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """Link vectors whose cosine is ``least`` or more, and group them.
 
     Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (smallest vec_id
     reachable) and ``kept`` (whether that is the row's own), one row per input row.  Vectors that are
     null, empty, all zero, or hold null or non-finite numbers link with nothing, and so do vectors of
-    different lengths.  Every reported link is exact.  A pair at 0.95 is missed with a chance of about
-    0.0002 with 20 tables of 10 bits, closer pairs less.  Rows with a null vec_id are left alone.
+    different lengths.  Every reported link is exact.  A pair at ``least`` is missed with a chance of about
+    0.0002 (:func:`hash_plan`), closer pairs less.  Rows with a null vec_id are left alone.
     """
     scratch = Scratch(vectors.sparkSession, "vectors")
     sound = (
@@ -138,6 +150,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, tables: int
         F.min("vec_id").alias("first_id"), F.count("*").alias("n"), F.first("embedding").alias("embedding")
     )
     distinct = scratch.save(equal, "distinct")
+    tables, bits = hash_plan(distinct.count(), least)
     hashed = scratch.save(
         hashed_vectors(distinct.select(F.col("first_id").alias("vec_id"), "n", "embedding"), tables, bits), "hashed"
     )
