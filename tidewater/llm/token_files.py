@@ -232,7 +232,8 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                 columns = zip(*rows) if rows else [[]] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    files = manifest.repartition("file")
+    # one task for each file; by default the short list of files would end up in a single one
+    files = manifest.repartition(max(manifest.count(), 1), "file")
     return files.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
