@@ -105,10 +105,11 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies:
     Documents are matched by doc_id; rows that repeat a doc_id all enter as often as the
     one taken least, and rows with a null doc_id enter once.
     """
-    copies = mix_sources(docs, weights, most_copies, seed).groupBy("doc_id").agg(F.min("copies").alias("_copies"))
-    taken = docs.join(copies.where("doc_id IS NOT NULL"), "doc_id", "left")
-    repeats = F.array_repeat(F.lit(0), F.coalesce(F.col("_copies"), F.lit(1)).cast("int"))
-    return taken.withColumn("_copy", F.explode(repeats)).select(docs.columns)
+    copies = mix_sources(docs, weights, most_copies, seed).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("copies").alias("copies"))
+    # whole rows in one column, so that no name can clash
+    taken = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id", "left")
+    repeats = F.array_repeat("row", F.coalesce("copies", F.lit(1)).cast("int"))
+    return taken.select(F.explode(repeats).alias("row")).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -247,8 +247,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, and every document without a group; all columns."""
-    gone = near_duplicate_groups(docs, width, percent).where("NOT kept").select("doc_id").distinct()
+    """One document of each group of near duplicates, and every document without a group; all columns.
+
+    Rows that share a doc_id stay together if one of them does, so that no text is lost with another one.
+    """
+    groups = near_duplicate_groups(docs, width, percent).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    gone = groups.where("NOT kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
