@@ -3,9 +3,9 @@
 Counting follows the stripes pattern.  The words of a phrase but its last are a prefix,
 and each prefix keys a counter of the words that follow it.  Tasks fill such counters
 for their own texts, a shuffle brings the counters of a prefix together, and adding them
-up word by word gives its stripe.  One stripe holds all that scoring needs: the counts of
-the phrases that extend the prefix, the prefix's own count (its total), and the largest
-extension, which decides whether the prefix is only a part of a longer phrase.
+up word by word gives its stripe.  Stripes hold all that scoring needs: the phrases that
+extend a prefix, their counts, which are the totals of the next longer prefixes, and the
+largest extension, which tells whether the prefix is only a part of a longer phrase.
 
 Prefixes of one, two and three words take a pass each.  A phrase can only be frequent if
 its parts are, so a pass leaves out what the pass before found to be rare.  It knows that
@@ -31,7 +31,7 @@ from tidewater.session import read_table
 BITMAP_BITS = 1 << 24
 PIECE_BYTES = 4 << 20
 #: Counters that a task adds up before it hands them on.
-HELD = 1 << 21
+HELD = 1 << 22
 #: Prefixes with a thousandth of all words or more have their stripes cut into this many parts.
 PARTS = 64
 
@@ -45,7 +45,7 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def extend(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Id of the phrase that ``word`` makes of ``prefix``; word 0 stands for none."""
+    """Id of the phrase that ``word`` makes of ``prefix``."""
     return mix(prefix * _STEP + word)
 
 
@@ -108,9 +108,9 @@ def _listed(ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 
 def followers(words: Words, bitmaps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Prefix and next word at every place where a prefix of ``len(bitmaps)`` words may be frequent.
+    """Prefix and next word wherever a prefix of ``len(bitmaps)`` words goes on and its phrase may be frequent.
 
-    The next word is 0 where the piece ends or the phrase without its first word is rare.
+    It can only be if the phrase without its last and the one without its first word are.
     """
     n = len(words.ids)
     ids, whole = words.ids, _listed(words.ids, bitmaps[0])
@@ -120,10 +120,9 @@ def followers(words: Words, bitmaps: list[np.ndarray]) -> tuple[np.ndarray, np.n
         ids = extend(ids[:m], words.ids[length - 1 :])
         whole &= _listed(ids, bits)
     length = len(bitmaps)
-    at = np.flatnonzero(whole)
-    goes_on = np.append(whole[1:], False)[at] & words.joined[at]
-    follower = np.append(words.ids, np.uint64(0))[at + length]
-    return ids[at], np.where(goes_on, follower, np.uint64(0))
+    m = len(whole) - 1
+    at = np.flatnonzero(whole[:-1] & whole[1:] & words.joined[: max(m, 0)])
+    return ids[at], words.ids[at + length]
 
 
 def _add_up(prefix: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,7 +162,7 @@ def partial_stripes(docs: DataFrame, bitmaps: list[np.ndarray], heavy: np.ndarra
                 if size >= HELD:
                     held = [_add_up(*map(np.concatenate, zip(*held)))]
                     size = len(held[0][0])
-                    if size >= HELD // 2:
+                    if size >= HELD * 3 // 4:
                         yield from rows(*held[0])
                         held, size = [], 0
         if size:
@@ -175,8 +174,8 @@ def partial_stripes(docs: DataFrame, bitmaps: list[np.ndarray], heavy: np.ndarra
 def merge_stripes(partial: DataFrame, least: int) -> DataFrame:
     """Add up the counters of each prefix.
 
-    Returns per ``prefix`` and ``part`` the ``total`` of all counters, and ``extensions``: ``phrase``,
-    ``word`` and ``n`` of the phrases that occur ``least`` times or more.
+    Returns per ``prefix`` and ``part`` its ``extensions``: ``phrase``, last ``word`` and count ``n`` of the
+    phrases that occur ``least`` times or more.
     """
     def flat(rows: pa.Table) -> tuple[np.ndarray, ...]:
         lists = rows["words"].combine_chunks()
@@ -203,19 +202,17 @@ def merge_stripes(partial: DataFrame, least: int) -> DataFrame:
             yield finished(heads, stripe, word, n)
 
     def finished(heads: pa.Table, stripe: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        totals = np.zeros(len(heads), np.int64)
-        np.add.at(totals, stripe, n)
-        keep = (n >= least) & (word != 0)
+        keep = n >= least
         offsets = np.append(0, np.cumsum(np.bincount(stripe[keep], minlength=len(heads))))
         prefix = heads["prefix"].to_numpy()
         phrase = extend(prefix[stripe[keep]].view(np.uint64), word[keep].view(np.uint64)).view(np.int64)
         entries = pa.StructArray.from_arrays([pa.array(phrase), pa.array(word[keep]), pa.array(n[keep])], ["phrase", "word", "n"])
         return pa.RecordBatch.from_arrays([
-            pa.array(prefix), pa.array(heads["part"].to_numpy()), pa.array(totals), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries),
-        ], ["prefix", "part", "total", "extensions"])
+            pa.array(prefix), pa.array(heads["part"].to_numpy()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries),
+        ], ["prefix", "part", "extensions"])
 
     return partial.repartition("prefix", "part").sortWithinPartitions("prefix", "part").mapInArrow(
-        run, "prefix bigint, part int, total bigint, extensions array<struct<phrase: bigint, word: bigint, n: bigint>>"
+        run, "prefix bigint, part int, extensions array<struct<phrase: bigint, word: bigint, n: bigint>>"
     )
 
 
@@ -238,10 +235,9 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, longest: int, least: int
         bitmaps.append(bitmap(phrases.select(F.col("phrase").alias("id"))))
         heavy = phrases.where(F.col("n") * 1000 >= every).select("phrase").toArrow()["phrase"].to_numpy().astype(np.int64)
         stripes = scratch.save(merge_stripes(partial_stripes(docs, bitmaps, heavy.view(np.uint64)), least), "stripes")
-        largest = F.array_max(F.col("extensions.n"))
-        totals = stripes.groupBy(F.col("prefix").alias("phrase")).agg(F.sum("total").alias("n"), F.max(largest).alias("longer"))
+        largest = stripes.groupBy(F.col("prefix").alias("phrase")).agg(F.max(F.array_max(F.col("extensions.n"))).alias("longer"))
+        found.append(phrases.join(largest, "phrase", "left").select("lang", "words", "n", "longer"))
         heads = phrases.select("lang", "phrase", "words")
-        found.append(heads.join(totals, "phrase").select("lang", "words", "n", "longer"))
         longer = (
             stripes.select("prefix", F.explode("extensions").alias("e")).select("prefix", "e.*")
             .join(heads.withColumnRenamed("phrase", "prefix"), "prefix")
