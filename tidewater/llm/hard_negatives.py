@@ -205,7 +205,9 @@ def best_matches(searches: DataFrame, rows: DataFrame, index: MultiIndex, size:
     while not left.isEmpty():
         asked = left.select(*names, "vector", "seen", F.col("floor").alias("least"), "most")
         steps = scratch.save(_visits(asked, index, size, look), "steps")
-        visits = steps.select(*names, F.explode("cells").alias("cell")).join(left.select(*names, "label", "vector", "least", "most"), names)
+        visits = steps.select(*names, F.explode("cells").alias("cell")).join(
+            left.select(*names, "label", "vector", F.col("floor").alias("least"), "most"), names
+        )
         found = _scored(visits, rows, size, same_label, top)
         found = found if best is None else found.union(best.drop("rank"))
         best = scratch.save(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top), "best")

@@ -2,14 +2,14 @@
 
 Every run of ``width`` words is an edge from its first ``width - 1`` words to its last ones.
 Only edges that several documents share matter, and most edges belong to one document, so
-documents first exchange a fifth of their short word runs: each edge holds one that is chosen
+documents first exchange a quarter of their short word runs: each edge holds one that is chosen
 by its content alone, hence a shared edge holds a shared one.
 
 Each shared edge takes the coordinates of its first occurrence, in the document with the
-smallest id, its source.  Edges at neighbouring places of a source are joined into one path
-unless another edge enters or leaves between them.  Later documents then repeat a few stretches
-of paths instead of thousands of edges.  A stretch counts only if its words equal those at the
-coordinates in the source.
+smallest id, its source.  Edges at neighbouring places of a source are compacted into one path
+unless some document enters or leaves between them.  Whoever holds the first edge of a path then
+holds it whole, so only first edges are looked up in the other documents.  A path counts only if
+the words there equal those at its coordinates in the source.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.scratch import Scratch
+from tidewater.llm.scratch import Scratch, rows_that_may_match
 from tidewater.llm.words import mix, text_bytes, text_pieces, word_hashes
 from tidewater.session import read_table
 
 #: Words in the short runs that documents exchange first.
-SHORT = 5
+SHORT = 7
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -55,7 +55,6 @@ class Edges:
 
     def __init__(self, texts: pa.Array, width: int) -> None:
         self.words, bounds = word_hashes(*text_bytes(texts), fold_case=False)
-        self.width = width
         row = np.repeat(np.arange(len(texts)), np.diff(bounds))
         n = max(len(row) - width + 1, 0)
         self.at = np.flatnonzero(row[:n] == row[len(row) - n :])
@@ -65,13 +64,6 @@ class Edges:
         runs = run_hashes(self.words, short)
         self.anchor = runs[lowest_places(runs, width - short + 1)[self.at]]
 
-    def columns(self, chosen: np.ndarray) -> list[pa.Array]:
-        """Word start, hash and both nodes of the ``chosen`` edges; nodes are short, and a clash only cuts a path."""
-        at = self.at[chosen]
-        nodes = run_hashes(self.words, self.width - 1).astype(np.uint32).view(np.int32)
-        edges = run_hashes(self.words, self.width).view(np.int64)
-        return [pa.array(self.start[chosen].astype(np.int32)), pa.array(edges[at]), pa.array(nodes[at]), pa.array(nodes[at + 1])]
-
 
 def anchors(docs: DataFrame, width: int) -> DataFrame:
     """The distinct anchors of each document."""
@@ -98,37 +90,39 @@ def edges_at(docs: DataFrame, width: int) -> DataFrame:
                 owner = np.repeat(np.arange(len(lists), dtype=np.uint64), lists.value_lengths().to_numpy())
                 listed = mix(lists.flatten().to_numpy().view(np.uint64) + owner * _STEP)
                 chosen = np.flatnonzero(np.isin(mix(edges.anchor + edges.row.astype(np.uint64) * _STEP), listed))
-                yield pa.RecordBatch.from_arrays(
-                    [piece["doc_id"].take(pa.array(edges.row[chosen])), *edges.columns(chosen)], ["doc_id", "start", "edge", "tail", "head"]
-                )
+                hashes = run_hashes(edges.words, width).view(np.int64)[edges.at[chosen]]
+                yield pa.RecordBatch.from_arrays([
+                    piece["doc_id"].take(pa.array(edges.row[chosen])), pa.array(edges.start[chosen].astype(np.int32)), pa.array(hashes),
+                ], ["doc_id", "start", "edge"])
 
-    return docs.mapInArrow(run, "doc_id bigint, start int, edge bigint, tail int, head int")
+    return docs.mapInArrow(run, "doc_id bigint, start int, edge bigint")
 
 
-def compacted_paths(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Shared edges with their source coordinates (``source``, ``at``) and the place where their ``path`` begins."""
-    first = F.min(F.struct("doc_id", "start", "tail", "head")).alias("s")
-    shared = edges.groupBy("edge").agg(first, F.max("doc_id").alias("last")).where("last > s.doc_id")
-    shared = scratch.save(shared.select("edge", F.col("s.doc_id").alias("source"), F.col("s.start").alias("at"), "s.tail", "s.head"), "shared")
-    forks = shared.groupBy("tail").count().where("count > 1").select("tail")
-    joins = shared.groupBy(F.col("head").alias("tail")).count().where("count > 1").select("tail")
-    branching = forks.union(joins).distinct().withColumn("branches", F.lit(True))
-    along = Window.partitionBy("source").orderBy("at")
-    begins = F.col("branches").isNotNull() | F.coalesce(F.lag("at").over(along) + 1 != F.col("at"), F.lit(True))
-    marked = shared.join(branching, "tail", "left").withColumn("begin", F.when(begins, F.col("at")))
-    return marked.select("edge", "source", "at", F.last("begin", ignorenulls=True).over(along).alias("path"))
+def compacted_paths(edges: DataFrame) -> DataFrame:
+    """Nonbranching paths of the edges that occur more than once.
+
+    Returns the first ``edge`` of each path, its source coordinates (``source``, ``at``) and the number of
+    ``edges``.  Two edges belong together if the second occurs right after the first and nowhere else; a sum
+    over the places of each, and over the places that follow, tells.
+    """
+    here, following = F.xxhash64("doc_id", "start"), F.xxhash64("doc_id", F.col("start") + 1)
+    places = edges.groupBy("edge").agg(
+        F.min(F.struct("doc_id", "start")).alias("s"), F.bit_xor(here).alias("here"), F.bit_xor(following).alias("following")
+    )
+    # the sum over a single place is that of the source alone
+    shared = places.select("edge", F.col("s.doc_id").alias("source"), F.col("s.start").alias("at"), "here", "following")
+    shared = shared.where(F.col("here") != F.xxhash64("source", "at"))
+    along = Window.partitionBy("source").orderBy("at", "edge")
+    goes_on = (F.lag("at").over(along) + 1 == F.col("at")) & (F.lag("following").over(along) == F.col("here"))
+    marked = shared.withColumn("begin", F.when(~F.coalesce(goes_on, F.lit(False)), F.struct("at", "edge")))
+    marked = marked.select("source", F.last("begin", ignorenulls=True).over(along).alias("path"))
+    return marked.groupBy("source", "path").agg(F.count("*").cast("int").alias("edges")).select("path.edge", "source", "path.at", "edges")
 
 
 def repeated_stretches(edges: DataFrame, paths: DataFrame) -> DataFrame:
-    """Where later documents follow a path: ``doc_id``, ``start``, ``source``, ``at`` and the number of ``edges``."""
-    shift = (F.col("start") - F.col("at")).alias("shift")
-    follows = edges.select("doc_id", "start", "edge").join(paths, "edge").where("doc_id > source").select("doc_id", "source", "path", shift, "start")
-    same = ["doc_id", "source", "path", "shift"]
-    island = F.col("start") - F.row_number().over(Window.partitionBy(*same).orderBy("start"))
-    return (
-        follows.distinct().withColumn("island", island).groupBy(*same, "island").agg(F.min("start").alias("start"), F.count("*").cast("int").alias("edges"))
-        .select("doc_id", "start", "source", (F.col("start") - F.col("shift")).alias("at"), "edges")
-    )
+    """Where documents later than its source hold a path: ``doc_id``, ``start``, ``source``, ``at`` and the number of ``edges``."""
+    likely = rows_that_may_match(edges, paths.select("edge"), "edge")
+    return likely.join(paths, "edge").where("doc_id > source").select("doc_id", "start", "source", "at", "edges")
 
 
 def _digest(words: list[bytes], start: int, edges: int, width: int) -> bytes:
@@ -195,8 +189,14 @@ def drop_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     several = placed.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
     lists = scratch.save(placed.join(several, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "lists")
     scratch.drop(placed)
-    edges = scratch.save(edges_at(known.join(lists, "doc_id"), width), "edges")
-    paths = scratch.save(compacted_paths(edges, scratch), "paths")
+    found = edges_at(known.join(lists, "doc_id"), width)
+    twice = known.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not twice.isEmpty():
+        # a place must not count twice
+        found = found.join(twice, "doc_id", "left_anti").union(found.join(twice, "doc_id", "left_semi").distinct())
+    edges = scratch.save(found, "edges")
+    scratch.drop(lists)
+    paths = scratch.save(compacted_paths(edges), "paths")
     stretches = scratch.save(repeated_stretches(edges, paths), "stretches")
     scratch.drop(edges)
     digests = scratch.save(source_digests(known, stretches, width), "digests")
