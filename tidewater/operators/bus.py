@@ -18,7 +18,7 @@ from tidewater.functions import text
 from tidewater.operators import sequence
 from tidewater.sources.table_def import ColumnDef, TableDef, type_fields, typed_projection
 from tidewater.sources.table_def import constraint_violations as table_constraints
-from tidewater.session import cut_lineage, read_table
+from tidewater.session import cut_lineage, read_table, run_dir
 
 #: Declaration of table tbl_Bus: columns in file order with declared type,
 #: nullability, key flag, date format and fractional scale.
@@ -89,6 +89,20 @@ def typed_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     return type_fields(df, BUS_TABLE, "_parts", ["file_path", "line_no"], ["line"] if keep_line else [])
 
 
+def land_typed(lines: DataFrame, out: str) -> DataFrame:
+    """Type every data line once, write the rows below ``out`` and return them as written.
+
+    Accepted rows go to ``out/rejected=false``.  Rejected ones go to ``out/rejected=true`` with
+    the original ``line`` and the reason, so that they can be mended and loaded again.
+    """
+    rejected = F.col("reject_reason").isNotNull()
+    typed = typed_lines(lines, keep_line=True).withColumns(
+        {"line": F.when(rejected, F.col("line")), "rejected": rejected}
+    )
+    typed.write.partitionBy("rejected").parquet(out)
+    return lines.sparkSession.read.schema(typed.schema).parquet(out)
+
+
 def valid_rows(lines: DataFrame) -> DataFrame:
     """Typed rows without a reject reason."""
     return typed_lines(lines).where(F.col("reject_reason").isNull()).drop("reject_reason")
@@ -140,16 +154,8 @@ def raw_csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def bus_typed_read(spark: SparkSession, root: str) -> DataFrame:
     """Every data line typed into tbl_Bus's declared columns, with its reject reason."""
-    return typed_lines(_lines(spark, root))
-
-
-def bus_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """The rejected lines only, with the original text and the reason."""
-    return (
-        typed_lines(_lines(spark, root), keep_line=True)
-        .where(F.col("reject_reason").isNotNull())
-        .select("file_path", "line_no", "line", "reject_reason")
-    )
+    out = run_dir(spark, "bus_typed_read")
+    return land_typed(_lines(spark, root), out).drop("line", "rejected")
 
 
 def bus_datetime_parse(spark: SparkSession, root: str) -> DataFrame:
