@@ -52,6 +52,21 @@ def test_mix_comes_near_its_targets_and_repeats(spark, real_docs, odd_docs, no_d
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_long_documents_are_likelier_to_enter_and_short_ones_fill_the_target(spark):
+    # a may fill a third of all; one of its documents holds nearly that much
+    rows = [(i, 5000 if i % 10 == 0 else 10, "a") for i in range(2000)]
+    docs = [*rows, (5000, 1_200_000, "a"), (5001, 1_500_000, "b")]
+    docs = spark.createDataFrame(docs, "doc_id bigint, n int, source string").selectExpr("doc_id", "repeat('w ', n) AS text", "source")
+    mixed = [r for r in mixing.mix_sources(docs).collect() if r.doc_id != 5001]
+    target = mixed[0].target
+    assert abs(sum(r.taken for r in mixed) - target) <= 0.001 * target
+
+    even = spark.range(4000).selectExpr("id AS doc_id", "repeat('w ', IF(id % 4 < 2, 400, 10)) AS text", "IF(id % 2 = 0, 'a', 'b') AS source")
+    sampled = [r for r in mixing.mix_sources(even).collect() if r.target < r.source_size]
+    share = {n: sum(r.copies for r in sampled if r.size == n) / sum(r.size == n for r in sampled) for n in (10, 400)}
+    assert 0.1 < share[10] < share[400] - 0.1 < 0.9
+
+
 def test_a_source_that_is_taken_whole_is_summed_in_many_ranges(spark, monkeypatch):
     summed, inner = [], mixing.keyed_running_sum
     monkeypatch.setattr(mixing, "keyed_running_sum", lambda rows, *args: summed.append(rows) or inner(rows, *args))

@@ -4,10 +4,10 @@ Every source gets a share of the corpus's words.  A source whose target exceeds
 its size repeats: each document enters as many whole times as the target holds,
 and the rest of the target is a sample without repeats.  The sample orders the
 documents by their random odds divided by their inclusion odds and takes them
-from the smallest on until the words of the target are reached.  Documents that are
-long next to the sample come first if their random odds are below their inclusion odds,
-and last if not, so that short documents close the gap to the target.  The random
-numbers are hashes of the doc_id, so a rerun takes the same documents.
+from the smallest on until the words of the target are reached.  Inclusion odds grow with the
+square root of a document's length: connected text is worth more, and short documents at the
+end close the gap to the target.  What the next document in the order would exceed is filled by
+later, shorter ones.  The random numbers are hashes of the doc_id, so a rerun takes the same documents.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from tidewater.llm.scratch import Scratch
 from tidewater.operators.sequence import keyed_running_sum
 from tidewater.session import read_table
 
-#: Ranges of the random order whose word counts are summed before rows are numbered.
-ORDER_RANGES = 4096
-#: A document is long when it holds more than this share of a source's sample.
-LONG_SHARE = 0.05
+#: Ranges of the random order for each factor e of a rank; their words are summed before those of single rows.
+RANGES_PER_E = 1000
+#: Times that the order is gone through; each time, documents too long for what is left of the target are passed over.
+PASSES = 4
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most_copies: int) -> DataFrame:
@@ -67,8 +67,8 @@ def mix_sources(
     Returns one row per input row: ``doc_id``, ``size`` (words), ``source_size``, ``target``
     (both of its source), ``taken`` (words that enter, repeats counted) and ``copies``.  A null
     text has no words; a document without words enters once when its source is wanted at all
-    and is never repeated.  The words taken of a source come within a few
-    hundredths of its target unless single documents are larger than that.  Rows with equal doc_id and size are interchangeable.
+    and is never repeated.  The words taken of a source come within a few hundredths of its
+    target if it has documents shorter than that.  Rows with equal doc_id and size are interchangeable.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
     words = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
@@ -79,22 +79,32 @@ def mix_sources(
     rows = sized.join(targets, F.col("source").eqNullSafe(F.col("_source")))
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     whole = F.floor(share).cast("bigint")
-    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11)
-    chance = (place + 0.5) / F.lit(2.0**53)
-    inclusion = F.greatest(share - whole, F.lit(1e-12))
-    rank = chance / (1 - chance) / (inclusion / (1 - inclusion))
-    rest = F.col("target") - whole * F.col("source_size")
-    long = F.col("size") > rest * LONG_SHARE
-    # long documents have as many ranges of their own before and after the others, in the same order
-    moved = F.when(long, F.when(rank < 1, -ORDER_RANGES).otherwise(ORDER_RANGES)).otherwise(0)
+    # the odds of a whole source do not change the order: where the target is reached decides how many enter
+    inclusion_odds = F.sqrt(F.greatest("size", F.lit(1)))
+    chance = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(2.0**53)
+    rank = chance / (1 - chance) / inclusion_odds
     ranked = rows.select(
-        "doc_id", "size", "source_no", "source_size", "target", whole.alias("_whole"), rest.alias("_rest"),
-        rank.alias("_rank"), (F.floor(place / F.lit(2**53 // ORDER_RANGES)) + moved).cast("bigint").alias("_range"),
+        "doc_id", "size", "source_no", "source_size", "target", whole.alias("_whole"), rank.alias("_rank"),
+        (F.col("target") - whole * F.col("source_size")).alias("_rest"),
+        F.floor(F.ln(rank) * RANGES_PER_E).alias("_range"), F.lit(False).alias("_sampled"),
     )
-    summed = keyed_running_sum(ranked, ["source_no"], ["_rank", "doc_id", "size"], "_range", "size", "_upto")
-    sampled = (F.col("_upto") - F.col("size") / 2 <= F.col("_rest"))
-    copies = F.when(F.col("size") > 0, F.col("_whole") + sampled.cast("bigint")).otherwise((F.col("target") > 0).cast("bigint"))
-    return summed.withColumn("copies", copies).select(
+    for number in range(PASSES):
+        # the last document may exceed what is left if more than half of it fits
+        beyond = F.col("size") / 2 if number == PASSES - 1 else F.lit(0)
+        fits = ~F.col("_sampled") & (F.col("size") > 0) & (F.col("size") - beyond <= F.col("_rest"))
+        summed = keyed_running_sum(
+            ranked.withColumn("_open", F.when(fits, F.col("size"))),
+            ["source_no"], ["_rank", "doc_id", "size"], "_range", "_open", "_upto",
+        )
+        enters = F.coalesce((F.col("_open") > 0) & (F.col("_upto") - beyond <= F.col("_rest")), F.lit(False))
+        summed = scratch.save(summed.withColumn("_enters", enters), "summed")
+        filled = summed.groupBy("source_no").agg(F.sum(F.when(F.col("_enters"), F.col("size")).otherwise(0)).alias("_filled"))
+        ranked = summed.join(filled, "source_no").select(
+            "doc_id", "size", "source_no", "source_size", "target", "_whole", "_rank",
+            (F.col("_rest") - F.col("_filled")).alias("_rest"), "_range", (F.col("_sampled") | F.col("_enters")).alias("_sampled"),
+        )
+    copies = F.when(F.col("size") > 0, F.col("_whole") + F.col("_sampled").cast("bigint")).otherwise((F.col("target") > 0).cast("bigint"))
+    return ranked.withColumn("copies", copies).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
 
