@@ -12,7 +12,7 @@ def test_compaction_keeps_rows_and_runs_once(spark, scratch, monkeypatch):
     sinks.write_version(rows.repartition(12), folder)
     want = sorted(rows.collect(), key=repr)
 
-    def stop_before_the_marker(df, base, options):
+    def stop_before_the_marker(df, base):
         unmarked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         unmarked.parquet(f"{base}/version=0000000002")
 

@@ -1,5 +1,8 @@
 """Inputs at the edge: missing indicators, reruns, empty lists, broken JSON and rows that grow."""
 
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +54,11 @@ def test_only_whole_json_objects_count(spark):
     assert {r.t: r.ok for r in frame.select("t", is_json_object(F.col("t")).alias("ok")).collect()} == texts
 
 
-def test_file_cap_follows_the_largest_row(spark):
-    rows = spark.range(20000).select(F.when(F.col("id") == 19999, F.repeat(F.lit("x"), 5000)).alias("text"))
-    assert sinks.rows_per_file(rows, 50) <= 10
+def test_one_large_row_leaves_files_large_and_below_the_limit(spark, scratch):
+    text = F.when(F.col("id") == 19999, F.expr("array_join(transform(sequence(1, 900), i -> uuid()), '')"))
+    rows = spark.range(0, 40000, 1, 40).select("id", F.coalesce(text, F.expr("uuid()")).alias("text"), (F.col("id") % 2).alias("part"))
+    sinks.write_landing(rows, f"{scratch}/landed", ["part"], max_file_kb=64)
+    sizes = [os.path.getsize(f) for f in glob.glob(f"{scratch}/landed/*/*.parquet")]
+    assert max(sizes) <= 64 * 1024 and len(sizes) < 100
+    back = spark.read.parquet(f"{scratch}/landed")
+    assert back.select("id").distinct().count() == back.count() == 40000

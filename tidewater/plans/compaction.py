@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 from tidewater.sources import sinks
 
+#: Part of the size limit that files are meant to fill.
+FILL = 0.8
+
 
 def compact_folder(spark: SparkSession, folder: str, max_file_kb: int = 512000) -> bool:
     """Rewrite the newest version below ``folder`` in as few files of ``max_file_kb`` as hold it.
@@ -22,12 +25,11 @@ def compact_folder(spark: SparkSession, folder: str, max_file_kb: int = 512000)
     if current is None:
         return False
     files, size = sinks.data_files(spark, current)
-    wanted = max(1, math.ceil(size / (max_file_kb * 1024)))
+    # rows are dealt out by number, so files get some room for uneven ones
+    wanted = max(1, math.ceil(size / (max_file_kb * 1024 * FILL)))
     if files <= wanted:
         return False
-    rows = spark.read.parquet(current)
-    cap = {"maxRecordsPerFile": sinks.rows_per_file(rows, max_file_kb)}
-    sinks.write_version(rows.repartition(wanted), folder, cap)
+    sinks.write_version(spark.read.parquet(current).repartition(wanted), folder)
     return True
 
 

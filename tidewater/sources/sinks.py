@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET_COL = "_bucket"
+_WRITE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 # ---------------------------------------------------------------- file system
@@ -67,15 +69,20 @@ def write_parquet(
     return path
 
 
-def rows_per_file(df: DataFrame, max_file_kb: int) -> int:
-    """Rows per output file that keep a file under ``max_file_kb``.
+@contextmanager
+def files_up_to(spark: SparkSession, max_file_kb: int) -> Iterator[None]:
+    """Within this block, rebalanced writes make files of at most ``max_file_kb``.
 
-    Spark caps files by rows, not bytes, so the cap follows from the largest row, as
-    text with its null fields; Parquet with compression is smaller than that text.
+    Adaptive execution splits and merges write tasks by the bytes it measured in the shuffle.
+    Those are uncompressed columns in fast compression, so the Parquet files are smaller still.  It
+    may add a fifth to the size it is told.
     """
-    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}))
-    largest = df.agg(F.max(size)).first()[0]
-    return max(max_file_kb * 1024 // max(largest or 1, 1), 1)
+    before = spark.conf.get(_WRITE_SIZE, None)
+    spark.conf.set(_WRITE_SIZE, f"{max(max_file_kb * 1024 * 4 // 5, 1)}b")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_WRITE_SIZE) if before is None else spark.conf.set(_WRITE_SIZE, before)
 
 
 def write_landing(
@@ -87,18 +94,24 @@ def write_landing(
 ) -> str:
     """Land ``df`` as compressed Parquet with column statistics and a file-size cap.
 
+    The rows of a partition folder are brought together first and spread over as many
+    writers as their bytes need, so neither many tasks nor one large row make many small
+    files.  What one input task holds for a folder stays in one file: keep
+    ``spark.sql.files.maxPartitionBytes`` below the cap.
+
     Partitions are replaced dynamically: a rerun overwrites only the partition
     folders it writes and leaves all others in place.
     """
-    (
-        df.write.mode("overwrite")
-        .option("compression", compression)
-        .option("maxRecordsPerFile", rows_per_file(df, max_file_kb))
-        .option("partitionOverwriteMode", "dynamic")
-        .option("parquet.enable.statistics", "true")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    with files_up_to(df.sparkSession, max_file_kb):
+        (
+            df.hint("rebalance", *[F.col(c) for c in partition_by])
+            .write.mode("overwrite")
+            .option("compression", compression)
+            .option("partitionOverwriteMode", "dynamic")
+            .option("parquet.enable.statistics", "true")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
     return path
 
 
@@ -136,13 +149,13 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
-def write_version(df: DataFrame, base: str, options: Mapping[str, object] | None = None) -> str:
-    """Write ``df`` as the next version below ``base``, with writer ``options``, and return its path."""
+def write_version(df: DataFrame, base: str) -> str:
+    """Write ``df`` as the next version below ``base`` and return its path."""
     spark = df.sparkSession
     names = [d for d in list_dirs(spark, base) if d.startswith("version=")]
     n = 1 + max((int(d.split("=", 1)[1]) for d in names), default=0)
     path = f"{base}/{_version_name(n)}"
-    df.write.mode("errorifexists").options(**(options or {})).parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
