@@ -29,6 +29,25 @@ def test_typed_export_replaces_rows_and_reruns(spark, scratch, data_dir):
     assert "null_key" in reasons and "field_count" in reasons
 
 
+def test_typed_export_reads_each_line_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    # made-up lines, with a rejected one and a repeated key
+    texts = [f"{k},2024-03-01 10:00:00,,,1.5,2.5,3,1" for k in (1, 2, 2)] + ["1,2"]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_path string, line_no bigint, line string")
+    url = f"jdbc:derby:memory:x{uuid.uuid4().hex};create=true"
+    sinks.jdbc_execute(spark, url, [loads.bus_table_ddl("TBL_BUS")])
+    once = lines.withColumn("line", counted.asNondeterministic()("line"))
+    loads.export_typed_csv(once, url, "TBL_BUS", f"{scratch}/quarantine")
+    assert read.value == len(texts)
+    assert sinks.jdbc_read(spark, url, "TBL_BUS").count() == 2
+
+
 def test_rule_import_layout_and_partition_rerun(spark, scratch):
     rows = [
         ("s", "d", "dbo", "tablea", 1, 7, dt.datetime(2024, 3, 9), 5, 1, "AA", 1.0),
