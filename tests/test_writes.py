@@ -8,6 +8,7 @@ from tidewater.operators import bus
 from tidewater.plans import loads
 from tidewater.session import read_table
 from tidewater.sources import sinks
+from tidewater.streaming import jobs
 
 
 def test_append_new_is_idempotent(spark, scratch):
@@ -81,6 +82,34 @@ def test_merge_of_no_rows_leaves_an_empty_table(spark, scratch):
     assert sinks.read_merged(spark, target).collect() == []
 
 
+def test_gradual_merges_write_a_row_only_a_few_times(spark, scratch):
+    target, want = f"{scratch}/t", {}
+    for n in range(8):
+        # 20 new keys and one that every merge changes
+        rows = {n * 20 + i: n for i in range(20)} | {0: n}
+        sinks.merge_into(target, spark.createDataFrame(list(rows.items()), "k int, v int"), ["k"], _keep_largest, buckets=2, gradual=True)
+        want |= rows
+        got = sinks.read_merged(spark, target, _keep_largest).collect()
+        assert len(got) == len(want) and dict(got) == want
+        if n == 6:
+            with pytest.raises(ValueError):
+                sinks.read_merged(spark, target)
+    # rewriting the whole table each time would take 720 rows
+    assert spark.read.parquet(*glob.glob(f"{target}/data/*/*/*.parquet")).count() < 450
+
+
+def test_stream_of_readings_does_not_rewrite_the_table_for_each_file(spark, scratch):
+    landing, target = f"{scratch}/in", f"{scratch}/t"
+    for n in range(8):
+        # made-up readings; the first vehicle's is delivered again with each file, modified later
+        lines = [(f"f{n}", i, f"{n * 20 + i if i else 0},2024-01-02 08:00:00,,2024-01-{n + 3:02d} 09:00:00.000,{n},,,") for i in range(20)]
+        spark.createDataFrame(lines, jobs.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    jobs.stream_bus_upsert(spark, landing, target, f"{scratch}/chk", files_per_batch=1, buckets=2).awaitTermination()
+    got = {r.tracking_id: r.file_path for r in sinks.read_merged(spark, target, bus.latest_version).collect()}
+    assert got == {n * 20 + i: f"f{n}" for n in range(8) for i in range(1, 20)} | {0: "f7"}
+    assert spark.read.parquet(*glob.glob(f"{target}/data/*/*/*.parquet")).count() < 450
+
+
 def test_resumable_load_survives_a_failure(spark, scratch, data_dir):
     root = f"{data_dir}/sf0.001"
     lines = read_table(spark, root, "bus_csv")
