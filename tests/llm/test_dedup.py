@@ -181,6 +181,19 @@ def test_long_lines_may_have_more_edits(spark):
     assert got == {i: sum(line in link for link in linked) for i, line in enumerate(lines)}
 
 
+def test_long_lines_look_up_only_places_that_segments_can_move_to(spark):
+    lengths = (60, 79, 200, 351, 900)
+    lines = spark.createDataFrame([(n, "x" * n, n) for n in lengths], "id bigint, line string, length bigint")
+    bands = spark.range(1).select(F.inline(line_dedup.long_bands(2))).where("low < 1000").collect()
+    got = [(r.id, r.low, r.place) for r in line_dedup.long_lookup_rows(lines, 2).select("id", "low", "place").collect()]
+    places = {
+        (n, b.low, 1 + i * b.size + moved)
+        for n in lengths for b in bands if b.low <= n <= b.high + b.high // 20
+        for i in range(b.parts) for moved in range(-i, i + 1) if 0 <= i * b.size + moved <= n - b.size
+    }
+    assert len(got) == len(places) and set(got) == places
+
+
 def test_lines_of_odd_rows(odd_docs, no_docs):
     got = {(r.doc_id, r.line_no): r for r in line_dedup.duplicate_lines(odd_docs).collect()}
     assert got[(3, 0)].kept and got[(4, 0)].kept
