@@ -1,6 +1,9 @@
 """Readings joined with the arrival of their files and with the state of their vehicle."""
 
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from tidewater.operators import bus, vehicles
 
@@ -62,3 +65,16 @@ def test_vehicle_state_at_a_reading(spark):
         (1, _t(12, day=9)): (5, "retired", 30, 50),
         (2, _t(1)): (None, None, None, 50),
     }
+
+
+def test_looked_up_readings_stay_with_their_period(spark):
+    readings = spark.createDataFrame([(1, _t(0))], "tracking_id bigint, gps_update timestamp_ntz").withColumn("battery", F.lit(50))
+    versions = spark.createDataFrame(
+        [(1, 1, _t(0), None, "f", "active", 10)],
+        "tracking_id bigint, version_no int, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+        "fleet_code string, status string, odometer_km bigint",
+    )
+    plan = vehicles.with_vehicle_state(readings, versions)._jdf.queryExecution().executedPlan().toString()
+    # the readings are shuffled for the join with the versions, not again to pick one of them
+    assert "hashpartitioning(tracking_id" in plan
+    assert not re.search(r"hashpartitioning\([^)]*gps_update", plan)
