@@ -1,6 +1,8 @@
 import datetime as dt
 
-from tidewater.operators import vehicles
+from pyspark.sql import functions as F
+
+from tidewater.operators import sequence, vehicles
 
 SNAP = [
     (1, "VIN1", "FL-1", "m1", "active", 100, dt.datetime(2024, 1, 1)),
@@ -48,6 +50,28 @@ def test_history_versions(spark):
     ]
 
 
+def test_history_spreads_only_vehicles_with_many_changes(spark, monkeypatch):
+    snap, _ = _frames(spark)
+    at = [dt.datetime(2024, 3, 1) + dt.timedelta(hours=h) for h in range(30)]
+    rows = [(1, "U", h << 41, t, "FL-1", "active", h) for h, t in enumerate(at)]
+    rows += [(k, "U", (h << 41) + k, at[h], "FL-2", "active", h) for k in (2, 3) for h in (4, 20)]
+    rows += rows[-1:]  # delivered twice
+    ch = spark.createDataFrame(rows, "tracking_id bigint, op string, seq bigint, change_ts timestamp_ntz, "
+                                     "fleet_code string, status string, odometer_km bigint")
+    scanned, running_sum = [], sequence.keyed_running_sum
+    monkeypatch.setattr(sequence, "keyed_running_sum", lambda df, *args: scanned.append(df) or running_sum(df, *args))
+    monkeypatch.setattr(sequence, "MOST_SPREAD", 3)
+    h = vehicles.version_history(snap, ch).collect()
+    buckets = scanned[0].groupBy("tracking_id").agg(F.count_distinct("_b").alias("n")).collect()
+    assert {r["tracking_id"]: r["n"] for r in buckets} == {1: 30, 2: 1, 3: 1}
+    assert sorted((r["version_no"], r["valid_to"]) for r in h if r["tracking_id"] == 1 and r["seq"] is not None) == [
+        (n + 2, t) for n, t in enumerate([*at[1:], None])
+    ]
+    assert sorted((r["tracking_id"], r["version_no"], r["valid_to"]) for r in h if r["tracking_id"] != 1) == [
+        (2, 1, at[4]), (2, 2, at[20]), (2, 3, None), (3, 1, at[20]), (3, 2, None)
+    ]
+
+
 def test_latest_status_lists_jobs_without_runs(spark):
     from tidewater.operators import job_runs
 

@@ -39,3 +39,30 @@ def test_running_sum_matches_plain_window(spark):
     w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("k", "t", F.sum("f").over(w).cast("bigint").alias("rs"))
     assert sorted(got.select("k", "t", "rs").collect()) == sorted(want.collect())
+
+
+def test_only_keys_with_many_rows_are_spread(spark, monkeypatch):
+    def buckets(df):
+        spread = df.withColumn("_b", sequence.spread_bucket(df, "k", sequence.position_bucket(F.col("t"), 50)))
+        return {r["k"]: r["n"] for r in spread.groupBy("k").agg(F.count_distinct("_b").alias("n")).collect()}
+
+    # key 1 holds more than a quarter of the rows
+    monkeypatch.setattr(sequence, "MOST_SPREAD", 4)
+    assert buckets(_data(spark)) == {1: 8, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1}
+    missing = spark.createDataFrame([(None, 0), (None, 900)], "k int, t bigint")
+    assert buckets(missing) == {None: 1}
+    assert buckets(missing.limit(0)) == {}
+    # more keys with many rows than may be listed
+    monkeypatch.setattr(sequence, "WHOLE_KEY_ROWS", 5)
+    assert min(buckets(_data(spark)).values()) > 1
+
+
+def test_scans_of_spread_and_whole_keys_match_plain_windows(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "MOST_SPREAD", 4)
+    df = _data(spark)
+    df = df.withColumn("_b", sequence.spread_bucket(df, "k", sequence.position_bucket(F.col("t"), 50)))
+    got = sequence.keyed_running_sum(df, ["k"], ["t"], "_b", "f", "rs")
+    got = sequence.keyed_lead(got, ["k"], ["t"], "_b", {"v": "nv"})
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", F.sum("f").over(w).alias("rs"), F.lead("v").over(w).alias("nv"))
+    assert sorted(got.select("k", "t", "rs", "nv").collect()) == sorted(want.collect())

vehicle_history_versions: split only vehicles with many changes into buckets

Symptom: vehicle_history_versions moved 45 MB through shuffles for 0.01 GB of input, much of it summaries of its ordered scans.
Evidence: The scans split every vehicle's changes into short ranges of log positions and sum each range up. Most vehicles change rarely, so nearly every range held one change: 191,264 summaries for 220,000 rows, each shuffled several times.
Fix: Split only vehicles with many changes. The others are scanned whole, with at most 100,000 changes each. The list of vehicles to split has at most 1000 entries at any size; if more would qualify, all are split as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 273 -> 214 s, shuffle 0.48 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 126 MB; at 6 GB of input CPU 665 -> 420 s, shuffle 2.86 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.81 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 638 -> 612 MB; with hot keys, at 1 GB of input CPU 286 -> 224 s, shuffle 0.45 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 126 MB.

@@ -10,8 +10,9 @@ order (a day of event time, a range of log positions) and work in two levels:
 2. the rows themselves, windowed per (key, bucket), so a hot key spreads over
    as many tasks as it has buckets.
 
-The results equal a whole-key window exactly, because the bucket is a
-non-decreasing function of the order columns and the order is total.
+The results equal a whole-key window exactly, because for every key the bucket
+is a non-decreasing function of the order columns and the order is total.
+:func:`spread_bucket` leaves keys with few rows in one bucket each.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import epoch_micros
 
+#: Rows of one key that a single task may scan in order.
+WHOLE_KEY_ROWS = 100_000
+#: Keys that may be listed as the ones to spread.
+MOST_SPREAD = 1000
+
 
 def time_bucket(ts: Column, seconds: int) -> Column:
     """Bucket number of a TIMESTAMP_NTZ: whole ``seconds`` since the epoch."""
@@ -34,6 +40,22 @@ def position_bucket(pos: Column, width: int) -> Column:
     return F.floor(pos / F.lit(width)).cast("bigint")
 
 
+def spread_bucket(df: DataFrame, key: str, bucket: Column) -> Column:
+    """``bucket`` for keys with many rows in ``df``, and a single bucket for every other key.
+
+    A key with few rows needs no spreading, and its buckets of one or two rows would make the
+    summary as large as the rows.  A key has many rows if it holds more than ``WHOLE_KEY_ROWS``
+    or a share of ``1 / MOST_SPREAD``.  If that makes more than ``MOST_SPREAD`` keys, all keys are
+    spread, so the list of keys stays short however large ``df`` is.
+    """
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = per_key.select(F.sum("_n")).scalar()
+    many = per_key.where(F.col("_n") > F.least(F.lit(WHOLE_KEY_ROWS), total / MOST_SPREAD))
+    keys = many.limit(MOST_SPREAD + 1).select(F.collect_list(key)).scalar()
+    spread = (F.size(keys) > MOST_SPREAD) | F.array_contains(keys, F.col(key))
+    return F.when(spread, bucket).otherwise(F.lit(0))
+
+
 def _struct(cols: Sequence[str], prefix: str) -> Column:
     return F.struct(*[F.col(c).alias(f"{prefix}{i}") for i, c in enumerate(cols)])
 
