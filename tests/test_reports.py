@@ -4,8 +4,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidewater.operators import bus, job_runs, notices
+from tidewater.operators import bus, job_runs, notices, sequence
 
 RUNS = (
     "run_id string, job_name string, batch_id bigint, server string, database_name string, table_name string, "
@@ -114,3 +115,28 @@ def test_redelivered_lines_compare_as_exact_text(spark, tmp_path):
     spark.createDataFrame(rows, "file_path string, line_no int, line string").write.parquet(f"{tmp_path}/bus_csv.parquet")
     lines = found(bus.redelivered_lines(spark, str(tmp_path)), "line", "copies", "files", "first_file", "last_file")
     assert lines == [("5,x", 3, 2, path % ("tbl_bus", 1), path % ("tbl_bus", 2))]
+
+
+def test_charging_sessions_split_only_vehicles_with_many_readings(spark, tmp_path, monkeypatch):
+    def reading(vehicle, when, battery, charging):
+        return f"{vehicle},{when},{when}.000,{when}.000,{battery},90,100,{charging}"
+
+    # every six hours for ten days, charging over midnight: five readings on, three off
+    lines = [reading(1, at(360 * n), n, int(n % 8 < 5)) for n in range(40)]
+    # one session over several days and a reading without an indicator, then two single ones
+    lines += [reading(2, at(0, day), day, on) for day, on in ((1, 1), (3, ""), (4, 1), (9, 1), (10, 0), (12, 1), (13, 0), (20, 1))]
+    lines += lines[-1:]
+    rows = [("raw/dbo/tbl_bus/LOAD00000001.csv", n, line) for n, line in enumerate(lines)]
+    spark.createDataFrame(rows, "file_path string, line_no bigint, line string").write.parquet(f"{tmp_path}/bus_csv.parquet")
+    scanned, lag = [], sequence.keyed_lag
+    monkeypatch.setattr(sequence, "keyed_lag", lambda df, *args: scanned.append(df) or lag(df, *args))
+    monkeypatch.setattr(sequence, "MOST_SPREAD", 3)
+    sessions = found(
+        bus.charging_sessions(spark, str(tmp_path)),
+        "tracking_id", "session_start", "session_end", "readings", "battery_start", "battery_end",
+    )
+    assert sorted(sessions) == [(1, at(360 * n), at(360 * (n + 4)), 5, n, n + 4) for n in range(0, 40, 8)] + [
+        (2, at(0, 1), at(0, 9), 3, 1, 9), (2, at(0, 12), at(0, 12), 1, 12, 12), (2, at(0, 20), at(0, 20), 1, 20, 20)
+    ]
+    buckets = scanned[0].groupBy("tracking_id").agg(F.count_distinct("_bucket").alias("n")).collect()
+    assert {r["tracking_id"]: r["n"] for r in buckets} == {1: 11, 2: 1}

@@ -294,12 +294,13 @@ def charging_sessions(
     Readings with a null indicator are left out first; a session starts at a
     charging reading whose predecessor is not charging.  The predecessor comes from
     a bucketed lag, and the session number from a bucketed running count, so no
-    vehicle is ever sorted whole in one task.
+    vehicle with many readings is sorted whole in one task.
     """
     rows = bus_latest_versions(spark, root).where(F.col("battery_charging_ind").isNotNull())
     # the scans below read their input several times; parse it once
     rows = cut_lineage(rows.select("tracking_id", "gps_update", "traction_battery", "battery_charging_ind"))
-    rows = rows.withColumn("_bucket", sequence.time_bucket(F.col("gps_update"), bucket_seconds))
+    bucket = sequence.spread_bucket(rows, "tracking_id", sequence.time_bucket(F.col("gps_update"), bucket_seconds))
+    rows = rows.withColumn("_bucket", bucket)
     order = ["gps_update"]
     with_prev = sequence.keyed_lag(
         rows, ["tracking_id"], order, "_bucket", {"battery_charging_ind": "_prev_ind"}
