@@ -66,3 +66,15 @@ def test_scans_of_spread_and_whole_keys_match_plain_windows(spark, monkeypatch):
     w = Window.partitionBy("k").orderBy("t")
     want = df.select("k", "t", F.sum("f").over(w).alias("rs"), F.lead("v").over(w).alias("nv"))
     assert sorted(got.select("k", "t", "rs", "nv").collect()) == sorted(want.collect())
+
+
+def test_neighbours_are_looked_up_only_where_they_are_used(spark):
+    df = spark.createDataFrame([(1, 1, 5), (1, 9, 6), (2, 1, 7), (None, 1, 8), (None, 9, 9)], "k int, t bigint, v int")
+    df = df.withColumn("_b", sequence.position_bucket(F.col("t"), 5))
+    lagged = sequence.keyed_lag(df, ["k"], ["t"], "_b", {"v": "pv"}, exists_as="has")
+    # rows without a key have no place in a sequence
+    rows = [(1, 1, None, False), (1, 9, 5, True), (2, 1, None, False)]
+    assert sorted(map(tuple, lagged.select("k", "t", "pv", "has").collect()), key=lambda r: r[:2]) == rows
+    totals = lagged.groupBy("k").agg(F.sum("v").alias("v"))
+    assert sorted(map(tuple, totals.collect())) == [(1, 11), (2, 7)]
+    assert "Join" not in totals._jdf.queryExecution().optimizedPlan().toString()

vehicle_history_versions: do not repeat the first ordered scan for the second

Symptom: vehicle_history_versions prepared its events four times, each time with its own shuffle to drop repeated changes.
Evidence: The second ordered scan sums up the result of the first. That repeated the first scan's join, although the sums use none of its columns: Spark may not drop an inner join, which could remove rows.
Fix: Join the neighbours of a bucket with an outer join, after leaving out rows without a key, and look up the next change before counting versions. Spark then drops the unused join. Results of all lags and leads are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 273 -> 214 s, shuffle 0.48 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 126 MB; at 6 GB of input CPU 665 -> 420 s, shuffle 2.86 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.81 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 638 -> 612 MB; with hot keys, at 1 GB of input CPU 286 -> 224 s, shuffle 0.45 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 126 MB.

@@ -18,6 +18,8 @@ is a non-decreasing function of the order columns and the order is total.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,7 +87,10 @@ def keyed_shift(
     neighbour_bucket = (F.lead if forward else F.lag)("_edge").over(over_buckets)
     summary = summary.select(*keys, bucket, neighbour_bucket.alias("_nb"))
 
-    joined = df.join(summary, [*keys, bucket])
+    # every bucket has one summary, so this equals an inner join; but Spark can drop
+    # an outer join for a later scan that sums up its buckets without the neighbours
+    complete = reduce(and_, [F.col(c).isNotNull() for c in (*keys, bucket)])
+    joined = df.where(complete).join(summary, [*keys, bucket], "left")
     within = Window.partitionBy(*keys, bucket).orderBy(*order)
     inner = (F.lead if forward else F.lag)(_struct(src, "_v")).over(within)
     from_bucket = F.when(
